@@ -17,7 +17,7 @@ from dockscope.sources import read_dock_lines
 # split with no quoting, seven fields, wall-clock time parsed after collapsing
 # spaces (NULL when not a real time).  Reference statements of the batch jobs
 # start from these common table expressions.
-FEED_READINGS_SQL = r"""
+FEED_READINGS_CTE = r"""
 WITH lines AS (
   SELECT line_id, file_name, file_time, line_no, value, string_split(value, ';') AS p
   FROM dock_lines

@@ -23,7 +23,7 @@ from dockscope.operators import (
     top,
     with_share,
 )
-from dockscope.plans.common import DEFAULT_STATION, FEED_READINGS_SQL, feed_readings, feed_stockouts
+from dockscope.plans.common import DEFAULT_STATION, FEED_READINGS_CTE, feed_readings, feed_stockouts
 from dockscope.sources import allow_list, only_named_files, read_dock_lines, read_replay_files
 
 TOP_K = 10
@@ -38,7 +38,7 @@ def station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_count(count_by(feed_stockouts(spark, tables_dir), "station"))
 
 
-STATION_RANKING_SQL = FEED_READINGS_SQL + """
+STATION_RANKING_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n FROM stockouts GROUP BY station ORDER BY n DESC, station
 """
 
@@ -48,7 +48,7 @@ def station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stockouts(spark, tables_dir).agg(F.count_distinct("station").alias("n_stations"))
 
 
-STATION_COUNT_SQL = FEED_READINGS_SQL + """
+STATION_COUNT_SQL = FEED_READINGS_CTE + """
 SELECT count(DISTINCT station)::BIGINT AS n_stations FROM stockouts
 """
 
@@ -58,7 +58,7 @@ def top_stations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFr
     return top(count_by(feed_stockouts(spark, tables_dir), "station"), k)
 
 
-TOP_STATIONS_SQL = FEED_READINGS_SQL + """
+TOP_STATIONS_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n FROM stockouts GROUP BY station ORDER BY n DESC, station LIMIT 10
 """
 
@@ -69,7 +69,7 @@ def station_total(spark: SparkSession, tables_dir: str, station: str = DEFAULT_S
     return count_by(rows, "station")
 
 
-STATION_TOTAL_SQL = FEED_READINGS_SQL + """
+STATION_TOTAL_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n FROM stockouts
 WHERE station = 'Harbourgate Central Hub' GROUP BY station
 """
@@ -81,7 +81,7 @@ def count_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_count(count_by(rows, "initial"), key="initial")
 
 
-COUNT_BY_INITIAL_SQL = FEED_READINGS_SQL + """
+COUNT_BY_INITIAL_SQL = FEED_READINGS_CTE + """
 SELECT substring(station, 1, 1) AS initial, count(*)::BIGINT AS n FROM stockouts
 GROUP BY 1 ORDER BY n DESC, initial
 """
@@ -93,7 +93,7 @@ def station_sum_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sum_count_by(rows, "station", "bikes_n")
 
 
-STATION_SUM_COUNT_SQL = FEED_READINGS_SQL + """
+STATION_SUM_COUNT_SQL = FEED_READINGS_CTE + """
 SELECT station,
        sum(CASE WHEN regexp_full_match(trim(bikes), '[0-9]+') THEN TRY_CAST(trim(bikes) AS BIGINT) END)::BIGINT AS total,
        count(*)::BIGINT AS n
@@ -107,7 +107,7 @@ def stockout_share_by_station(spark: SparkSession, tables_dir: str) -> DataFrame
     return order_by_count(with_share(counts))
 
 
-STOCKOUT_SHARE_BY_STATION_SQL = FEED_READINGS_SQL + """
+STOCKOUT_SHARE_BY_STATION_SQL = FEED_READINGS_CTE + """
 SELECT station, n, (n::DOUBLE / sum(n) OVER ()) * 100 AS pct
 FROM (SELECT station, count(*)::BIGINT AS n FROM stockouts GROUP BY station)
 ORDER BY n DESC, station
@@ -120,7 +120,7 @@ def station_rank_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_positions(counts).select("station", "n", "position").orderBy("position", "station")
 
 
-STATION_RANK_POSITIONS_SQL = FEED_READINGS_SQL + """
+STATION_RANK_POSITIONS_SQL = FEED_READINGS_CTE + """
 SELECT station, n, (dense_rank() OVER (ORDER BY n DESC))::INTEGER AS position
 FROM (SELECT station, count(*)::BIGINT AS n FROM stockouts GROUP BY station)
 ORDER BY position, station
@@ -138,7 +138,7 @@ def dedup_station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_count(count_by(rows, "station"))
 
 
-DEDUP_STATION_RANKING_SQL = FEED_READINGS_SQL + """
+DEDUP_STATION_RANKING_SQL = FEED_READINGS_CTE + """
 SELECT station, count(DISTINCT value)::BIGINT AS n FROM stockouts GROUP BY station ORDER BY n DESC, station
 """
 
@@ -153,7 +153,7 @@ def station_stockout_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("rate", F.col("n_stockouts").cast("double") / F.col("n_readings").cast("double"))
 
 
-STATION_STOCKOUT_RATE_SQL = FEED_READINGS_SQL + """
+STATION_STOCKOUT_RATE_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n_readings,
        count(*) FILTER (WHERE bikes = '0')::BIGINT AS n_stockouts,
        (count(*) FILTER (WHERE bikes = '0'))::DOUBLE / count(*)::DOUBLE AS rate
@@ -175,7 +175,7 @@ def station_mean_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("mean_bikes", F.col("total").cast("double") / F.col("n").cast("double"))
 
 
-STATION_MEAN_BIKES_SQL = FEED_READINGS_SQL + """
+STATION_MEAN_BIKES_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n, sum(b)::BIGINT AS total, sum(b)::DOUBLE / count(*)::DOUBLE AS mean_bikes
 FROM (SELECT station, CASE WHEN regexp_full_match(trim(bikes), '[0-9]+') THEN TRY_CAST(trim(bikes) AS BIGINT) END AS b
       FROM readings WHERE status = '0')
@@ -192,7 +192,7 @@ def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-STATUS_SUMMARY_SQL = FEED_READINGS_SQL + """
+STATUS_SUMMARY_SQL = FEED_READINGS_CTE + """
 SELECT status, count(*)::BIGINT AS n, count(*) FILTER (WHERE bikes = '0')::BIGINT AS n_zero
 FROM readings GROUP BY status
 """
@@ -204,7 +204,7 @@ def file_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(rows, "file_name", "station")
 
 
-FILE_STATION_COUNTS_SQL = FEED_READINGS_SQL + """
+FILE_STATION_COUNTS_SQL = FEED_READINGS_CTE + """
 SELECT file_name, station, count(*)::BIGINT AS n FROM stockouts GROUP BY file_name, station
 """
 
@@ -225,7 +225,7 @@ def collector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-COLLECTOR_SUMMARY_SQL = FEED_READINGS_SQL + """
+COLLECTOR_SUMMARY_SQL = FEED_READINGS_CTE + """
 SELECT regexp_extract(file_name, '^dockfeed_([0-9]{8})_(.+?)(_resend)?\\.txt$', 2) AS collector,
        count(DISTINCT file_name)::BIGINT AS n_files, count(*)::BIGINT AS n_lines,
        count(*) FILTER (WHERE len(p) = 7 AND p[1] = '0' AND p[6] = '0')::BIGINT AS n_stockouts
@@ -243,7 +243,7 @@ def named_files_ranking(spark: SparkSession, tables_dir: str, plan_id: int | Non
     return order_by_count(count_by(rows, "station"))
 
 
-NAMED_FILES_RANKING_SQL = FEED_READINGS_SQL + """
+NAMED_FILES_RANKING_SQL = FEED_READINGS_CTE + """
 SELECT station, count(*)::BIGINT AS n FROM stockouts
 WHERE file_name IN (SELECT file_name FROM replay_files
                     WHERE plan_id = (SELECT min(plan_id) FROM replay_files))
@@ -264,7 +264,7 @@ def replay_plan_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("plan_id", "station").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-REPLAY_PLAN_RANKINGS_SQL = FEED_READINGS_SQL + """
+REPLAY_PLAN_RANKINGS_SQL = FEED_READINGS_CTE + """
 SELECT r.plan_id, s.station, count(*)::BIGINT AS n
 FROM (SELECT DISTINCT plan_id, file_name FROM replay_files) r
 JOIN stockouts s ON s.file_name = r.file_name
