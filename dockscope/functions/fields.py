@@ -19,9 +19,9 @@ N_FIELDS = len(FIELD_NAMES)
 # English weekday names in the order of Spark's dayofweek (1 = Sunday).
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
-# Wall-clock reading time, d-M-yyyy H:m:s with optional zero padding, after
-# runs of spaces are collapsed to one.
-TIME_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# Wall-clock reading time, d-M-yyyy H:m:s with optional zero padding; a run
+# of spaces between date and time counts as one.
+TIME_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 HEADER_STATUS = "STATUS"
 
@@ -63,12 +63,11 @@ def parse_wall_clock(raw: Column | str = "time") -> Column:
     hour).  Fields may be unpadded; the year has four digits; impossible dates
     such as 29-02-2025 or 00-00-0000 and seconds of 60 give NULL.
     """
-    text = collapse_spaces(raw)
-    parts = [F.regexp_extract(text, TIME_PATTERN, i) for i in range(1, 7)]
-    matches = text.rlike(TIME_PATTERN)
-    day, month, year, hour, minute, second = [p.cast("int") for p in parts]
+    text = _col(raw)
+    parts = F.split(text, "[-: ]+", 6)
+    day, month, year, hour, minute, second = [F.get(parts, i).cast("int") for i in range(6)]
     made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(matches & (second < 60) & (year >= 1), made)
+    return F.when(text.rlike(TIME_PATTERN) & (second < 60) & (year >= 1), made)
 
 
 def parse_wall_clock_strict(raw: Column | str = "time") -> Column:

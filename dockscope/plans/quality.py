@@ -102,7 +102,7 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_wall_clock("time").alias("reading_ts"), file_date("file_name").alias("file_date"),
     )
     days = F.datediff("file_date", F.to_date("reading_ts"))
-    return rows.where(F.col("reading_ts").isNotNull() & F.col("file_date").isNotNull() & (days >= 1)).withColumn(
+    return rows.where(days >= 1).withColumn(
         "days_late", days.cast("int")
     )
 
