@@ -15,7 +15,7 @@ from dockscope.sources import read_dock_lines
 
 # The feed's readings and stock-outs in plain SQL over a table ``dock_lines``:
 # split with no quoting, seven fields, wall-clock time parsed after collapsing
-# spaces (NULL when not a real time).  Reference statements of the batch jobs
+# spaces (NULL when not a real time).  The SQL statements of the batch jobs
 # start from these common table expressions.
 FEED_READINGS_CTE = r"""
 WITH lines AS (
