@@ -14,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from dockscope.sources.feed import read_table
 
@@ -65,7 +66,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     with open(ranks_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    schema = docs.select(id_col).schema.add("tokens", "array<int>").add("n_bytes", "long")
+    schema = docs.select(id_col).schema.add("tokens", ArrayType(IntegerType())).add("n_bytes", "long")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(shared.value)
