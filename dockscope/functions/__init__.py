@@ -4,7 +4,6 @@ from dockscope.functions.fields import (
     FIELD_NAMES,
     N_FIELDS,
     WEEKDAY_NAMES,
-    collapse_spaces,
     decimal_number,
     field,
     is_stockout,
@@ -17,12 +16,12 @@ from dockscope.functions.fields import (
     weekday_name,
     whole_number,
 )
-from dockscope.functions.files import collector, file_date, is_resend
+from dockscope.functions.files import collector, file_date
 from dockscope.functions.names import initial, normalized_name
 
 __all__ = [
-    "FIELD_NAMES", "N_FIELDS", "WEEKDAY_NAMES", "collapse_spaces", "collector", "decimal_number",
-    "field", "file_date", "initial", "is_resend", "is_stockout", "n_fields", "normalized_name",
+    "FIELD_NAMES", "N_FIELDS", "WEEKDAY_NAMES", "collector", "decimal_number",
+    "field", "file_date", "initial", "is_stockout", "n_fields", "normalized_name",
     "parse_wall_clock", "parse_wall_clock_strict", "percentage", "slot", "split_fields",
     "weekday_name", "whole_number",
 ]

@@ -30,10 +30,5 @@ def file_date(file_name: Column | str = "file_name") -> Column:
     return F.when(c.rlike(FILE_NAME_PATTERN), F.to_date(made))
 
 
-def is_resend(file_name: Column | str = "file_name") -> Column:
-    """True for a file delivered a second time."""
-    return _col(file_name).rlike(r"_resend\.txt$")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -14,13 +14,12 @@ from dockscope.operators.parse import (
     malformed_lines,
     parse_readings,
     stockouts,
-    stockouts_of,
     typed_readings,
     with_reading_ts,
 )
 
 __all__ = [
     "build_episodes", "count_by", "dense_positions", "episode_seconds", "malformed_lines",
-    "order_by_count", "parse_readings", "stockouts", "stockouts_of", "sum_count_by", "top",
+    "order_by_count", "parse_readings", "stockouts", "sum_count_by", "top",
     "top_per_group", "typed_readings", "with_reading_ts", "with_share",
 ]

@@ -85,17 +85,6 @@ def stockouts(readings: DataFrame) -> DataFrame:
     return readings.where(is_stockout("status", "bikes"))
 
 
-def stockouts_of(lines: DataFrame, keep: Sequence[str] = ("station",)) -> DataFrame:
-    """Stock-out readings of a lines table, projected to ``keep``.
-
-    The usual head of every ranking job: split, keep seven-field lines, keep
-    stock-outs.
-    """
-    needed = list(dict.fromkeys([*keep]))
-    readings = parse_readings(lines, keep=[c for c in needed if c not in FIELD_NAMES])
-    return stockouts(readings).select(*needed)
-
-
 def with_reading_ts(readings: DataFrame, strict: bool = True, name: str = "ts") -> DataFrame:
     """Add the parsed wall-clock reading time.
 

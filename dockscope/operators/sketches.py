@@ -1,29 +1,16 @@
-"""Bounded-memory summaries: distinct counts, heavy hitters and quantiles.
+"""Distinct counts in bounded memory.
 
-Distinct counts use Spark's theta sketch (exact while the number of distinct
-values stays below the sketch's nominal size, about 1.6% standard error
-beyond), quantiles use Spark's approximate percentile, and heavy hitters use
-mergeable Misra-Gries summaries: each partition keeps at most ``k`` counters
-while it streams its rows, and the per-partition summaries are merged with the
-standard subtract-the-(k+1)-th rule.  An estimate is never above the true
-count and at most ``total / (k + 1)`` below it.
+They use Spark's theta sketch, which is exact while the number of distinct
+values stays below the sketch's nominal size and has a standard error of about
+0.8% beyond.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The per-partition summaries run in Python workers; ship this module's code
-# with the task so executors need not have dockscope installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-THETA_LG_NOM_ENTRIES = 12
+THETA_LG_NOM_ENTRIES = 14
 
 
 def approx_distinct(col: str | Column, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
@@ -34,53 +21,3 @@ def approx_distinct(col: str | Column, lg_nom_entries: int = THETA_LG_NOM_ENTRIE
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), c), lg_nom_entries))
-
-
-def _trim_counters(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def _partition_summaries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for value, c in batch[key].value_counts(dropna=False).items():
-                counters[value] = counters.get(value, 0) + int(c)
-            counters = _trim_counters(counters, k)
-        rows = [(False, v, c) for v, c in counters.items()] + [(True, None, total)]
-        yield pd.DataFrame(rows, columns=["_is_total", key, "_c"])
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int, min_share: float = 0.0) -> DataFrame:
-    """Misra-Gries heavy hitters of ``key`` with ``k`` counters.
-
-    Returns ``(key, n_est, total)`` for the keys whose estimate is at least
-    ``min_share * total``, where ``total`` is the number of input rows and
-    ``true - total/(k+1) <= n_est <= true``.  Each partition streams its rows
-    through ``k`` counters (memory bounded by ``k`` plus one Arrow batch), and
-    only those counters and one row count per partition are shuffled.  The
-    merge runs over the union of the partition summaries, whose distinct keys
-    are bounded by ``k`` per partition and by the number of keys overall.
-    """
-    schema = f"_is_total boolean, {key} {dict(df.dtypes)[key]}, _c bigint"
-    parts = df.select(key).mapInPandas(_partition_summaries(key, k), schema)
-    merged = parts.groupBy("_is_total", key).agg(F.sum("_c").cast("bigint").alias("_c"))
-    everything = Window.partitionBy()
-    by_count = Window.partitionBy("_is_total").orderBy(F.col("_c").desc(), F.col(key).asc())
-    ranked = (
-        merged.withColumn("_r", F.row_number().over(by_count))
-        .withColumn("total", F.max(F.when(F.col("_is_total"), F.col("_c"))).over(everything))
-        .withColumn(
-            "_cut",
-            F.coalesce(F.max(F.when(~F.col("_is_total") & (F.col("_r") == k + 1), F.col("_c"))).over(everything), F.lit(0)),
-        )
-    )
-    est = ranked.where(~F.col("_is_total")).select(key, (F.col("_c") - F.col("_cut")).alias("n_est"), "total")
-    return est.where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(min_share) * F.col("total")))

@@ -2,7 +2,7 @@
 
 For feeds too large to count exactly in one pass these jobs trade a stated
 error for memory that does not grow with the data: theta sketches for
-distinct stations, Misra-Gries summaries for the busiest stations and an
+distinct stations, a frequent-items sketch for the busiest stations and an
 approximate percentile for episode durations.
 """
 
@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscope.operators import episode_seconds
-from dockscope.operators.sketches import approx_distinct, heavy_hitters
+from dockscope.operators.sketches import approx_distinct
 from dockscope.plans.common import FEED_READINGS_CTE, feed_stockouts, timed_stockouts
 from dockscope.plans.episodes import EPISODES_CTE, episodes
 
-# Misra-Gries counters: the estimate is at most total/(k+1) = 0.05% of all
-# stock-outs below the true count.
-HEAVY_HITTER_COUNTERS = 1999
+# Stations that the frequent-items sketch tracks; its error is then about 0.02% of all stock-outs.
+TRACKED_STATIONS = 10_000
 # Report stations whose estimate reaches 0.75% of all stock-outs: every
 # station with 1% or more is then reported, none under 0.5% can be.
-HEAVY_HITTER_REPORT_SHARE = 0.0075
+REPORT_SHARE = 0.0075
 QUANTILES = (0.5, 0.9, 0.99)
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct stations with a stock-out (exact below 4096 stations)."""
+    """Estimated number of distinct stations with a stock-out (exact below 16,384 stations)."""
     rows = feed_stockouts(spark, tables_dir)
     return rows.agg(F.coalesce(approx_distinct("station"), F.lit(0)).cast("bigint").alias("n_stations"))
 
@@ -56,10 +55,11 @@ WHERE n >= 0.0075 * t
 
 def approx_top_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations holding at least about one percent of all stock-outs, with estimated counts."""
-    hitters = heavy_hitters(
-        feed_stockouts(spark, tables_dir), "station", HEAVY_HITTER_COUNTERS, HEAVY_HITTER_REPORT_SHARE
-    )
-    return hitters.select("station", F.col("n_est").cast("bigint").alias("n_est"))
+    most = int(1 / REPORT_SHARE) + 1
+    sketch = feed_stockouts(spark, tables_dir).agg(
+        F.expr(f"approx_top_k(station, {most}, {TRACKED_STATIONS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = sketch.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(REPORT_SHARE) * F.col("total"))
+    return found.select(F.col("t.item").alias("station"), F.col("t.count").alias("n_est"))
 
 
 def approx_episode_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,7 @@ def profile_matrix(profiles: DataFrame) -> DataFrame:
 
 def station_profile_clusters(spark: SparkSession, tables_dir: str, k: int = N_CLUSTERS) -> DataFrame:
     """Each station with stock-outs, its cluster id and stock-outs, plus its squared distance to the centre."""
-    # k-means passes over the matrix once per iteration; it has one row per station.
-    matrix = profile_matrix(all_station_slot_profiles(spark, tables_dir)).persist()
+    matrix = profile_matrix(all_station_slot_profiles(spark, tables_dir))
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(matrix)
     centres = model.clusterCenters()
     assigned = model.transform(matrix)

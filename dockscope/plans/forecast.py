@@ -41,8 +41,8 @@ def station_hours(readings: DataFrame) -> DataFrame:
     rows = readings.where(F.col("status") == F.lit("0")).select(
         "station", ts.alias("ts"), is_stockout("status", "bikes").cast("int").alias("_so")
     )
-    units = rows.groupBy("station", F.date_trunc("hour", "ts").alias("hour_start")).agg(
-        F.max("_so").alias("label"), F.max_by("_so", "ts").alias("_last_empty")
+    units = rows.groupBy("station", (F.to_date("ts").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("ts"))).alias("hour_start")).agg(
+        F.max("_so").alias("label"), F.max_by("_so", F.struct("ts", "_so")).alias("_last_empty")
     ).where(F.col("hour_start").isNotNull())
     along = Window.partitionBy("station").orderBy("hour_start")
     prev_hour = F.lag("hour_start").over(along)

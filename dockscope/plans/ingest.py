@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockscope.functions import N_FIELDS, n_fields
+from dockscope.functions.fields import HEADER_STATUS
 from dockscope.operators import malformed_lines, typed_readings
 from dockscope.plans.common import FEED_READINGS_CTE
 from dockscope.sources import read_dock_lines
@@ -48,14 +50,16 @@ def cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings with repeated lines and resent copies removed.
 
     Among lines with the same value only the one with the smallest line_id is
-    kept.  The smallest id per value comes from a partial-then-final
-    aggregation (a value repeated very often collapses map-side), and the
-    lines are then semi-joined on line_id, a unique, evenly spread key.
+    kept, in one aggregation by value: copies collapse on the map side first.
     """
-    lines = read_dock_lines(spark, tables_dir).select(*LINE_KEYS, "value")
-    first = lines.groupBy("value").agg(F.min("line_id").alias("line_id")).select("line_id")
-    kept = lines.join(first, "line_id", "left_semi")
-    return typed_readings(kept, keep=LINE_KEYS)
+    return clean_lines(read_dock_lines(spark, tables_dir))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Typed readings of ``lines(line_id, file_name, line_no, value)``, one per distinct line."""
+    valid = lines.where((n_fields("value") == N_FIELDS) & ~F.startswith("value", F.lit(f"{HEADER_STATUS};")))
+    first = valid.groupBy("value").agg(F.min(F.struct(*LINE_KEYS)).alias("first")).select("first.*", "value")
+    return typed_readings(first, keep=LINE_KEYS)
 
 
 CLEANED_READINGS_SQL = TYPED_READINGS_CTE + """
@@ -74,11 +78,11 @@ def write_readings(readings: DataFrame, path: str) -> None:
     """Write typed readings as Parquet partitioned by reading date, replacing earlier output.
 
     Readings without a real time go to the ``reading_date=__HIVE_DEFAULT_PARTITION__``
-    partition.  Rows are clustered by date before the write so each task
-    writes few files.
+    partition.  Rows are gathered by date before the write, so that tasks write
+    few files; a day too large for one task is split.
     """
     out = readings.withColumn(READING_DATE, F.to_date("reading_ts"))
-    out.repartition(READING_DATE).write.mode("overwrite").partitionBy(READING_DATE).parquet(path)
+    out.hint("rebalance", READING_DATE).write.mode("overwrite").partitionBy(READING_DATE).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

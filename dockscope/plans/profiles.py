@@ -20,11 +20,8 @@ from dockscope.operators import with_reading_ts
 SLOT_SQL_EXPR = "dayname(ts) || '_' || CAST(hour(ts) AS VARCHAR)"
 
 
-def _timed(spark: SparkSession, tables_dir: str, station: str | None = None, keep=()) -> DataFrame:
-    rows = feed_stockouts(spark, tables_dir, keep)
-    if station is not None:
-        rows = rows.where(F.col("station") == F.lit(station))
-    return with_reading_ts(rows, strict=True)
+def _timed(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
+    return with_reading_ts(feed_stockouts(spark, tables_dir, keep), strict=True)
 
 
 def station_slot_profile(spark: SparkSession, tables_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
@@ -33,7 +30,13 @@ def station_slot_profile(spark: SparkSession, tables_dir: str, station: str = DE
     The station filter runs before the time parse, so only that station's
     rows are parsed; the share runs over at most 168 aggregated rows.
     """
-    counts = count_by(_timed(spark, tables_dir, station).select(slot("ts").alias("slot")), "slot")
+    return slot_profile(feed_stockouts(spark, tables_dir), station)
+
+
+def slot_profile(rows: DataFrame, station: str) -> DataFrame:
+    """:func:`station_slot_profile` over any stock-out readings."""
+    timed = with_reading_ts(rows.where(F.col("station") == F.lit(station)), strict=True)
+    counts = count_by(timed.select(slot("ts").alias("slot")), "slot")
     return with_share(counts).orderBy(F.col("pct").desc(), F.col("slot").asc())
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockscope.functions import collector, file_date, n_fields, parse_wall_clock
+from dockscope.functions import collector, file_date, parse_wall_clock
 from dockscope.functions.fields import HEADER_STATUS, N_FIELDS
+from dockscope.operators import count_by, parse_readings
 from dockscope.operators import malformed_lines as malformed
-from dockscope.operators import parse_readings
 from dockscope.plans.common import FEED_READINGS_CTE, feed_readings
 from dockscope.sources import read_dock_lines, read_replay_files
 
@@ -45,11 +45,16 @@ SELECT line_id, file_name, line_no, value, len(p)::INTEGER AS n_fields FROM line
 
 
 def feed_validation(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The validation report of the landed feed (see :func:`validate_files`)."""
+    return validate_files(read_dock_lines(spark, tables_dir), strict)
+
+
+def validate_files(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Per delivered file: lines, valid, malformed, blank and header lines.
 
-    With ``strict=True`` the job fails when any file holds a malformed line.
+    With ``strict=True`` the job fails when any file holds a malformed line,
+    whatever columns of the report are used.
     """
-    lines = read_dock_lines(spark, tables_dir)
     parts = F.split("value", ";", -1)
     valid = F.size(parts) == F.lit(N_FIELDS)
     report = lines.groupBy("file_name").agg(
@@ -60,12 +65,9 @@ def feed_validation(spark: SparkSession, tables_dir: str, strict: bool = False)
         F.count(F.when(valid & (F.get(parts, 0) == F.lit(HEADER_STATUS)), F.lit(1))).alias("n_header"),
     )
     if strict:
-        report = report.withColumn(
-            "n_malformed",
-            F.when(F.col("n_malformed") == 0, F.col("n_malformed")).otherwise(
-                F.raise_error(F.concat(F.lit("malformed lines in "), F.col("file_name")))
-            ),
-        )
+        good = F.when(F.col("n_malformed") == 0, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed lines in "), F.col("file_name"))))
+        report = report.where(good)
     return report
 
 
@@ -121,7 +123,7 @@ WHERE reading_ts IS NOT NULL AND file_date IS NOT NULL AND CAST(reading_ts AS DA
 def missing_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collector, the calendar days between its first and last file with no file (resends count)."""
     files = (
-        read_dock_lines(spark, tables_dir)
+        read_dock_lines(spark, tables_dir).select("file_name").distinct()
         .select(collector("file_name").alias("collector"), file_date("file_name").alias("day"))
         .where(F.col("collector").isNotNull() & F.col("day").isNotNull())
         .distinct()
@@ -159,27 +161,22 @@ WHERE file_name NOT IN (SELECT DISTINCT file_name FROM dock_lines)
 
 
 def zero_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bikes values that mean zero but are not written exactly '0' (so are not stock-outs).
+    """Bikes values of normal readings that mean zero but are not written exactly '0' (so are not stock-outs).
 
-    Over valid lines: the text, after trimming spaces, is a decimal number
-    equal to zero.  One row per spelling with all its lines and those of
-    normal readings (status '0'), which a careless numeric comparison would
-    count as stock-outs.
+    The text, after trimming spaces, is a decimal number equal to zero.  One
+    row per spelling with its number of lines, which a careless numeric
+    comparison would count as stock-outs.
     """
-    readings = feed_readings(spark, tables_dir)
+    readings = feed_readings(spark, tables_dir).where(F.col("status") == F.lit("0"))
     trimmed = F.trim("bikes")
     zero = trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$") & (trimmed.try_cast("double") == 0.0)
-    rows = readings.where(zero & (F.col("bikes") != F.lit("0")))
-    return rows.groupBy("bikes").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("status") == F.lit("0"), F.lit(1))).alias("n_normal"),
-    )
+    return count_by(readings.where(zero & (F.col("bikes") != F.lit("0"))), "bikes")
 
 
 ZERO_VARIANTS_SQL = FEED_READINGS_CTE + """
-SELECT bikes, count(*)::BIGINT AS n, count(*) FILTER (WHERE status = '0')::BIGINT AS n_normal
+SELECT bikes, count(*)::BIGINT AS n
 FROM readings
-WHERE regexp_full_match(trim(bikes), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+WHERE status = '0' AND regexp_full_match(trim(bikes), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
   AND TRY_CAST(trim(bikes) AS DOUBLE) = 0 AND bikes <> '0'
 GROUP BY bikes
 """
@@ -187,17 +184,12 @@ GROUP BY bikes
 
 def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid non-header lines whose time is not a real calendar time, set aside with their place in the feed."""
-    readings = feed_readings(spark, tables_dir, keep=LINE_KEYS).where(F.col("status") != F.lit(HEADER_STATUS))
-    return readings.where(parse_wall_clock("time").isNull()).select(*LINE_KEYS, "status", "station", "time")
+    readings = feed_readings(spark, tables_dir, keep=["line_id", "file_name"]).where(
+        F.col("status") != F.lit(HEADER_STATUS))
+    return readings.where(parse_wall_clock("time").isNull()).select("line_id", "file_name", "status", "time")
 
 
 UNPARSEABLE_TIMES_SQL = FEED_READINGS_CTE + """
-SELECT line_id, file_name, line_no, status, station, time FROM readings
+SELECT line_id, file_name, status, time FROM readings
 WHERE status <> 'STATUS' AND ts IS NULL
 """
-
-
-def field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines per number of fields (a quick shape check of a delivery)."""
-    lines = read_dock_lines(spark, tables_dir)
-    return lines.groupBy(n_fields("value").cast("int").alias("n_fields")).agg(F.count(F.lit(1)).alias("n"))

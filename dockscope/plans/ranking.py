@@ -215,12 +215,13 @@ def collector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = split_fields("value")
     stock = (F.size(parts) == F.lit(7)) & is_stockout(F.get(parts, 0), F.get(parts, 5))
     return (
-        lines.select(collector("file_name").alias("collector"), "file_name", stock.alias("_s"))
-        .groupBy("collector")
+        lines.groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.count(F.when(stock, F.lit(1))).alias("_stockouts"))
+        .groupBy(collector("file_name").alias("collector"))
         .agg(
-            F.count_distinct("file_name").alias("n_files"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(F.col("_s"), F.lit(1))).alias("n_stockouts"),
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("_lines").cast("bigint").alias("n_lines"),
+            F.sum("_stockouts").cast("bigint").alias("n_stockouts"),
         )
     )
 
@@ -238,9 +239,9 @@ GROUP BY 1
 def named_files_ranking(spark: SparkSession, tables_dir: str, plan_id: int | None = None) -> DataFrame:
     """Station ranking over only the files of one replay allow-list (default: smallest plan id)."""
     names = allow_list(read_replay_files(spark, tables_dir), plan_id)
-    lines = only_named_files(read_dock_lines(spark, tables_dir), names)
-    rows = stockouts(parse_readings(lines, keep=[]))
-    return order_by_count(count_by(rows, "station"))
+    per_file = count_by(feed_stockouts(spark, tables_dir, keep=["file_name"]), "file_name", "station")
+    named = only_named_files(per_file, names)
+    return order_by_count(named.groupBy("station").agg(F.sum("n").cast("bigint").alias("n")))
 
 
 NAMED_FILES_RANKING_SQL = FEED_READINGS_CTE + """

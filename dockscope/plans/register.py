@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscope.functions import normalized_name
-from dockscope.functions.fields import HEADER_STATUS
 from dockscope.operators import count_by
 from dockscope.plans.common import FEED_READINGS_CTE, feed_readings, feed_stockouts
 from dockscope.sources import read_station_directory
@@ -58,25 +57,19 @@ GROUP BY d.district
 
 
 def unknown_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed station names that match no register record, with their lines and stock-outs.
+    """Feed station names that match no register record, with their normal readings (status exactly '0').
 
-    Over seven-field lines other than headers.  Pop-up stations, misspellings
-    and case or spacing variants all show up here.
+    Pop-up stations, misspellings and case or spacing variants all show up here.
     """
-    readings = feed_readings(spark, tables_dir).where(F.col("status") != F.lit(HEADER_STATUS))
-    per_station = readings.groupBy("station").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when((F.col("status") == "0") & (F.col("bikes") == "0"), F.lit(1))).alias("n_stockouts"),
-    )
+    readings = feed_readings(spark, tables_dir).where(F.col("status") == F.lit("0"))
     names = read_station_directory(spark, tables_dir).select(F.col("name").alias("station")).distinct()
-    return per_station.join(names, "station", "left_anti")
+    return count_by(readings, "station", name="n_lines").join(names, "station", "left_anti")
 
 
 UNKNOWN_STATIONS_SQL = FEED_READINGS_CTE + """
-SELECT station, count(*)::BIGINT AS n_lines,
-       count(*) FILTER (WHERE status = '0' AND bikes = '0')::BIGINT AS n_stockouts
+SELECT station, count(*)::BIGINT AS n_lines
 FROM readings
-WHERE status <> 'STATUS' AND station NOT IN (SELECT name FROM station_directory)
+WHERE status = '0' AND station NOT IN (SELECT name FROM station_directory)
 GROUP BY station
 """
 

@@ -14,21 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscope.functions import slot
-from dockscope.operators import build_episodes, count_by, with_reading_ts, with_share
-from dockscope.plans.common import FEED_READINGS_CTE, feed_stockouts
+from dockscope.operators import build_episodes, count_by, with_share
+from dockscope.plans.common import FEED_READINGS_CTE, feed_stockouts, timed_stockouts
 from dockscope.plans.profiles import SLOT_SQL_EXPR
 from dockscope.sources import read_profile_requests
 
 
-def _requested_stockouts(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
-    stations = requests.select("station").distinct()
-    return feed_stockouts(spark, tables_dir).join(stations, "station", "left_semi")
-
-
 def request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request with the stock-out total of its station (0 when none or unknown)."""
     requests = read_profile_requests(spark, tables_dir)
-    totals = count_by(_requested_stockouts(spark, tables_dir, requests), "station")
+    totals = count_by(feed_stockouts(spark, tables_dir), "station")
     return requests.select("request_id", "station").join(totals, "station", "left").select(
         "request_id", "station", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -44,7 +39,7 @@ LEFT JOIN (SELECT station, count(*) AS n FROM stockouts GROUP BY station) t ON t
 def request_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request with the weekday-hour profile of its station: slot, n and percentage."""
     requests = read_profile_requests(spark, tables_dir)
-    rows = with_reading_ts(_requested_stockouts(spark, tables_dir, requests), strict=True)
+    rows = timed_stockouts(spark, tables_dir)
     counts = count_by(rows.select("station", slot("ts").alias("slot")), "station", "slot")
     profiles = with_share(counts, partition_by=["station"])
     return requests.select("request_id", "station").join(profiles, "station").select(
@@ -69,8 +64,7 @@ def request_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     requests = read_profile_requests(spark, tables_dir).where(F.col("measurement_minutes") > 0)
     pairs = requests.select("station", (F.col("measurement_minutes").cast("bigint") * 60).alias("interval_s")).distinct()
-    rows = with_reading_ts(feed_stockouts(spark, tables_dir).join(pairs.select("station").distinct(), "station", "left_semi"))
-    points = rows.select("station", "ts").join(pairs, "station")
+    points = timed_stockouts(spark, tables_dir).select("station", "ts").join(pairs, "station")
     eps = build_episodes(points, ["station", "interval_s"], "interval_s")
     keyed = requests.select(
         "request_id", "station", (F.col("measurement_minutes").cast("bigint") * 60).alias("interval_s")

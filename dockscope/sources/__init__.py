@@ -5,6 +5,7 @@ from dockscope.sources.feed import (
     only_named_files,
     read_dock_lines,
     read_feed_text,
+    read_feed_values,
     read_profile_requests,
     read_replay_files,
     read_station_directory,
@@ -13,6 +14,6 @@ from dockscope.sources.feed import (
 )
 
 __all__ = [
-    "allow_list", "only_named_files", "read_dock_lines", "read_feed_text", "read_profile_requests",
-    "read_replay_files", "read_station_directory", "read_table", "table_path",
+    "allow_list", "only_named_files", "read_dock_lines", "read_feed_text",
+    "read_feed_values", "read_profile_requests", "read_replay_files", "read_station_directory", "read_table", "table_path",
 ]

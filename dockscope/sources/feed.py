@@ -53,6 +53,11 @@ def read_replay_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, REPLAY_FILES)
 
 
+def read_feed_values(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of raw feed text files, ``file_name, value``, for jobs that need no line numbers."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
 def read_feed_text(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
     """Read raw feed text files into ``(file_name, file_time, line_no, value)``.
 
@@ -110,12 +115,12 @@ def allow_list(replay_files: DataFrame, plan_id: int | None = None) -> DataFrame
     return chosen.select("file_name").distinct()
 
 
-def only_named_files(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """Keep the lines of files whose name equals an allow-listed name exactly.
+def only_named_files(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Keep the rows (lines, or counts per file) of files whose name equals an allow-listed name exactly.
 
     A semi join: a name listed twice reads its file once, and names that match
     no file add nothing.  The allow-list side is small, so the planner
     broadcasts it when its measured size is under the broadcast threshold and
     shuffles both sides otherwise.
     """
-    return lines.join(names.select("file_name"), "file_name", "left_semi")
+    return rows.join(names.select("file_name"), "file_name", "left_semi")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,11 +47,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     output that has no batch yet reads as an empty table.
     """
     full = f"batch_id bigint, {schema}"
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        stored = spark.read.schema(schema + ", batch_id bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    stored = spark.read.schema(schema + ", batch_id bigint").parquet(path)
     return stored.select(*[c.split()[0] for c in full.split(", ")])
 
 

@@ -21,6 +21,7 @@ from dockscope.streaming.batches import batch_path, read_batches, write_batch
 from dockscope.streaming.source import feed_stream
 
 DAY_SECONDS = 86_400
+EPISODE_DELAY = "10 days"
 
 
 def timed_stream_stockouts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,17 +101,20 @@ def start_event_window_stream(
     return _start_single_stateful(spark, _trigger(writer, trigger_seconds))
 
 
-def late_drop_handler(out_dir: str, delay_seconds: int = DAY_SECONDS, window_seconds: int = DAY_SECONDS) -> Callable:
-    """``foreachBatch`` function listing stock-outs an event-time daily stream would ignore.
+def late_drop_handler(
+    out_dir: str, delay_seconds: int = DAY_SECONDS, window_seconds: int = DAY_SECONDS, session_seconds: int | None = None
+) -> Callable:
+    """``foreachBatch`` function listing stock-outs an event-time stream would ignore.
 
     For batch ``b`` the watermark is the latest stock-out time of batches
     before ``b`` minus ``delay_seconds``; a stock-out is dropped when its
-    window (a UTC day by default) ends at or before it.  Each batch stores its
-    latest time under ``batch_max`` and its drops, per file and station, under
-    ``drops``; the watermark is read back from the stored earlier batches, so
-    a restarted stream continues with the same watermark.
+    window (a UTC day by default) ends at or before it.  With
+    ``session_seconds`` the window is instead the session of that gap which the
+    stock-out would open.  Each batch stores the latest time so far under
+    ``latest`` and its drops, per file and station, under ``drops``; the next
+    batch reads that one time back, also after a restart.
     """
-    max_path = batch_path(out_dir, "batch_max")
+    latest_path = batch_path(out_dir, "latest")
     drops_path = batch_path(out_dir, "drops")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -122,13 +126,17 @@ def late_drop_handler(out_dir: str, delay_seconds: int = DAY_SECONDS, window_sec
             .persist()
         )
         try:
-            write_batch(rows.agg(F.max("t").alias("max_t")), max_path, batch_id)
-            earlier = read_batches(spark, max_path, "max_t bigint").where(F.col("batch_id") < batch_id)
-            latest = earlier.agg(F.max("max_t")).first()[0]
+            latest = None
+            if batch_id > 0:
+                before = spark.read.schema("t bigint").parquet(f"{latest_path}/batch_id={batch_id - 1}")
+                latest = before.first()["t"]
+            write_batch(rows.agg(F.greatest(F.max("t"), F.lit(latest).cast("bigint")).alias("t")), latest_path, batch_id)
             if latest is None:
                 dropped = rows.limit(0)
             else:
                 window_end = (F.floor(F.col("t") / window_seconds) + 1) * window_seconds
+                if session_seconds is not None:
+                    window_end = F.col("t") + session_seconds
                 dropped = rows.where(window_end <= F.lit(latest - delay_seconds))
             write_batch(
                 dropped.groupBy("file_name", "station").agg(F.count(F.lit(1)).alias("n_dropped")),
@@ -149,11 +157,16 @@ def start_late_drop_stream(
     delay_seconds: int = DAY_SECONDS,
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
+    session_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Audit, per batch, the stock-outs that arrive too late for the daily event-time counts."""
+    """Audit, per batch, the stock-outs that arrive too late for the daily event-time counts.
+
+    With ``session_seconds`` (an episode's interval + 1) and the same delay it
+    audits :func:`start_episode_stream` instead.
+    """
     writer = (
         feed_stream(spark, feed_dir, 1, None, max_file_age)
-        .writeStream.foreachBatch(late_drop_handler(out_dir, delay_seconds))
+        .writeStream.foreachBatch(late_drop_handler(out_dir, delay_seconds, session_seconds=session_seconds))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, trigger_seconds).start()
@@ -189,11 +202,9 @@ def start_running_totals_stream(
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest running total per station: ``station, n, batch_id`` of its last update."""
+    """Latest running total per station: ``station, n``."""
     updates = read_batches(spark, batch_path(out_dir, "totals"), "station string, n bigint")
-    return updates.groupBy("station").agg(
-        F.max("n").alias("n"), F.max("batch_id").alias("batch_id")
-    )
+    return updates.groupBy("station").agg(F.max("n").alias("n"))
 
 
 def start_episode_stream(
@@ -202,7 +213,7 @@ def start_episode_stream(
     out_path: str,
     checkpoint_dir: str,
     interval_seconds: int = 300,
-    delay: str = "3 days",
+    delay: str = EPISODE_DELAY,
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
 ) -> StreamingQuery:
@@ -212,6 +223,8 @@ def start_episode_stream(
     apart is a session gap of ``interval_seconds + 1``.  An episode is written
     once the watermark (latest stock-out time minus ``delay``) has passed its
     end, that is when no reading within the allowed lateness can extend it.
+    Files are resent up to about a week late, which ``delay`` allows for;
+    :func:`start_late_drop_stream` stores whatever arrives later still.
     """
     rows = timed_stream_stockouts(feed_stream(spark, feed_dir, 1, None, max_file_age)).where(
         F.col("ts").isNotNull()

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 GLOB_SPECIAL = "\\*?[]{},"
 
 
+MAX_FILE_AGE = "3650d"
+
+
 def glob_literal(name: str) -> str:
     """A glob matching exactly ``name``."""
     return "".join("\\" + ch if ch in GLOB_SPECIAL else ch for ch in name)
@@ -43,17 +46,18 @@ def feed_stream(
     Columns: ``value, file_name, file_time`` and the helper columns
     ``_file_path, _block_start`` used to number lines per file within a batch.
     ``path_glob`` restricts the stream to matching file names (see
-    :func:`names_glob`); ``max_file_age`` overrides how old a newly listed
-    file may be before it is ignored.
+    :func:`names_glob`).  A file that arrives with a modification time more than
+    ``max_file_age`` behind the newest one processed is ignored.  The default
+    lets resent files with old times in; the names of files seen within that
+    age are remembered, so a stream over very many files may want it shorter.
     """
     reader = (
         spark.readStream.option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age or MAX_FILE_AGE)
     )
     if path_glob is not None:
         reader = reader.option("pathGlobFilter", path_glob)
-    if max_file_age is not None:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.text(feed_dir).select(
         "value",
         F.col("_metadata.file_name").alias("file_name"),
