@@ -33,6 +33,8 @@ MIN_PROBABILITY = 0.9
 #: Letters and digits that two words must share to be linked over a distance.
 MIN_SHARED = 4
 ROUNDS = 10
+#: Potential of two linked words having the same label, before anything is learned.
+AGREEMENT = 3.0
 
 _NONE = len(KINDS)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -149,12 +151,15 @@ def fit(features: np.ndarray, left: np.ndarray, right: np.ndarray, repeats: np.n
     target, share = np.eye(k)[labels], (counts / counts.sum())[:, None]
     # Rare kinds weigh as much as frequent ones, or the field would hardly learn them.
     share = share / np.maximum(share.T @ target, 1e-9)[0][labels][:, None] / k
-    weights = np.zeros((inputs.shape[1], k))
+    # The weights are drawn towards a prior by which repeated words agree, as samples hold few repeats.
+    prior = np.zeros((inputs.shape[1], k))
+    prior[-k:] = AGREEMENT * np.eye(k)
+    weights = prior.copy()
     for _ in range(steps):
         scores = inputs @ weights
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         chances /= chances.sum(axis=1, keepdims=True)
-        weights += rate * (inputs.T @ (share * (target - chances)) - decay * weights)
+        weights += rate * (inputs.T @ (share * (target - chances)) - decay * (weights - prior))
     f = features.shape[1]
     # A link is seen from both of its ends.
     return Weights(weights[:f], (weights[f : f + k] + weights[f + k : f + 2 * k].T) / 2, (weights[f + 2 * k :] + weights[f + 2 * k :].T) / 2)
@@ -239,7 +244,7 @@ def learn(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_DOCUMENT
     found = drawn.mapInPandas(_examples, "example array<int>").groupBy("example").count().toPandas()
     k, f = len(KINDS) + 1, len(_features(""))
     if found.empty:
-        return Weights(np.zeros((f, k)), np.zeros((k, k)), np.zeros((k, k)))
+        return Weights(np.zeros((f, k)), np.zeros((k, k)), AGREEMENT * np.eye(k))
     rows = np.array(found["example"].tolist(), dtype=float)
     return fit(*np.split(rows[:, :-1], [f, f + k, f + 2 * k], axis=1), rows[:, -1].astype(int), found["count"].to_numpy(float))
 
