@@ -161,7 +161,7 @@ def start_late_drop_stream(
 ) -> StreamingQuery:
     """Audit, per batch, the stock-outs that arrive too late for the daily event-time counts.
 
-    With ``session_seconds`` (an episode's interval + 1) and the same delay it
+    With ``session_seconds`` (an episode's interval) and the same delay it
     audits :func:`start_episode_stream` instead.
     """
     writer = (
@@ -219,8 +219,8 @@ def start_episode_stream(
 ) -> StreamingQuery:
     """Build stock-out episodes incrementally with event-time session windows.
 
-    Times are whole seconds, so chaining readings at most ``interval_seconds``
-    apart is a session gap of ``interval_seconds + 1``.  An episode is written
+    Spark merges sessions that touch, so readings exactly one interval apart
+    share an episode, as in the batch build.  An episode is written
     once the watermark (latest stock-out time minus ``delay``) has passed its
     end, that is when no reading within the allowed lateness can extend it.
     Files are resent up to about a week late, which ``delay`` allows for;
@@ -231,7 +231,7 @@ def start_episode_stream(
     )
     sessions = (
         rows.withWatermark("event_time", delay)
-        .groupBy(F.session_window("event_time", f"{interval_seconds + 1} seconds"), "station")
+        .groupBy(F.session_window("event_time", f"{interval_seconds} seconds"), "station")
         .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n"))
         .select("station", "start_ts", "end_ts", "n")
     )
