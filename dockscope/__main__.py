@@ -6,7 +6,9 @@
     python -m dockscope validate --feed FEED_DIR --out OUT_DIR [--strict]
     python -m dockscope ingest   --feed FEED_DIR --out OUT_DIR
     python -m dockscope clean    --tables TABLES_DIR --out OUT_DIR
+    python -m dockscope report   --feed FEED_DIR --out OUT_DIR
     python -m dockscope stream   --feed FEED_DIR --out OUT_DIR [--once]
+    python -m dockscope board    --feed FEED_DIR --out OUT_DIR [--once]
 
 ``--feed`` is a folder of raw feed text files, ``--tables`` one of Parquet
 tables.  ``rank`` writes the station ranking and the skipped (malformed) lines
@@ -15,9 +17,11 @@ with their file and line number, and prints the number of ranked stations.
 every station's stock-out episodes.  ``validate`` writes a report per file; with
 ``--strict`` a malformed line fails it.  ``ingest`` writes the typed readings
 partitioned by reading date and the rejects, ``clean`` the typed readings
-without repeated lines.  A rerun replaces the output.  ``stream`` ranks
-stations in each arriving file until it is stopped, or, with ``--once``, until
-the files at hand are done; started again it goes on where it stopped.
+without repeated lines.  ``report`` writes the ranking, all profiles, all
+episodes and a summary per station.  A rerun replaces the output.  ``stream``
+ranks stations in each arriving file and ``board`` keeps every station's latest
+state, until they are stopped or, with ``--once``, until the files at hand are
+done; started again they go on where they stopped.
 """
 
 from __future__ import annotations
@@ -33,11 +37,13 @@ from dockscope.plans.episodes import INTERVAL_MINUTES
 from dockscope.plans.ingest import cleaned_readings, ingest_feed, write_readings, write_table
 from dockscope.plans.profiles import slot_profile
 from dockscope.plans.quality import validate_files
+from dockscope.plans.report import station_report
 from dockscope.session import build_session
 from dockscope.sources import read_feed_text, read_feed_values
 from dockscope.streaming.batches import start_batch_stream
+from dockscope.streaming.board import start_board_stream
 
-JOBS = ("rank", "profile", "episodes", "validate", "ingest", "clean", "stream")
+JOBS = ("rank", "profile", "episodes", "validate", "ingest", "clean", "report", "stream", "board")
 
 
 def feed_file_stockouts(spark: SparkSession, feed: str) -> DataFrame:
@@ -72,9 +78,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         ingest_feed(read_feed_text(spark, args.feed), f"{args.out}/readings", f"{args.out}/rejects")
     elif args.job == "clean":
         write_readings(cleaned_readings(spark, args.tables), f"{args.out}/cleaned")
+    elif args.job == "report":
+        write_table(station_report(read_feed_values(spark, args.feed), args.out, args.minutes), f"{args.out}/summary")
     else:
-        start_batch_stream(
-            spark, args.feed, args.out, f"{args.out}/checkpoint", trigger_seconds=None if args.once else 10).awaitTermination()
+        start = start_batch_stream if args.job == "stream" else start_board_stream
+        start(spark, args.feed, args.out, f"{args.out}/checkpoint", trigger_seconds=None if args.once else 10).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockscope.functions import slot, weekday_name
-from dockscope.operators import count_by, top_per_group, with_share
-from dockscope.plans.common import DEFAULT_STATION, FEED_READINGS_CTE, feed_stockouts
-from dockscope.operators import with_reading_ts
+from dockscope.functions import is_stockout, parse_wall_clock, slot, weekday_name
+from dockscope.operators import count_by, top_per_group, with_reading_ts, with_share
+from dockscope.operators.episodes import DAY_SECONDS
+from dockscope.plans.common import DEFAULT_STATION, FEED_READINGS_CTE, feed_readings, feed_stockouts
 
 # Weekday-hour slot in SQL, matching dockscope.functions.slot.
 SLOT_SQL_EXPR = "dayname(ts) || '_' || CAST(hour(ts) AS VARCHAR)"
@@ -176,3 +176,58 @@ def first_last_stockout(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIRST_LAST_STOCKOUT_SQL = FEED_READINGS_CTE + """
 SELECT station, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS n FROM stockouts GROUP BY 1
 """
+
+
+SILENCE_SECONDS = 3600
+
+
+def daily_empty_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day, the seconds observed and the seconds that it stood empty.
+
+    Each distinct reading time starts a span that lasts until the station's
+    next one.  Spans of over an hour (silence) and spans that start without a
+    normal reading (offline) are left out; a span across midnight is split
+    there.  A reading of a day's first hour also closes the day before, so each
+    (station, day) finds its spans by itself.
+    """
+    readings = feed_readings(spark, tables_dir).select("station", "status", "bikes", parse_wall_clock("time").alias("ts"))
+    points = (
+        readings.groupBy("station", F.unix_timestamp("ts").alias("t"))
+        .agg(F.bool_or(F.col("status") == "0").alias("online"), F.bool_or(is_stockout("status", "bikes")).alias("empty"))
+        .where(F.col("t").isNotNull())
+        .withColumn("own_day", F.floor(F.col("t") / DAY_SECONDS))
+    )
+    early = F.col("t") % DAY_SECONDS < SILENCE_SECONDS
+    days = F.when(early, F.array("own_day", F.col("own_day") - 1)).otherwise(F.array("own_day"))
+    until = F.lead("t").over(Window.partitionBy("station", "day").orderBy("t"))
+    spans = (
+        points.withColumn("day", F.explode(days)).withColumn("until", until)
+        .where((F.col("day") == F.col("own_day")) & F.col("online") & (F.col("until") - F.col("t") <= SILENCE_SECONDS))
+    )
+    midnight = (F.col("day") + 1) * DAY_SECONDS
+    parts = F.explode(F.array(
+        F.struct(F.col("day"), (F.least("until", midnight) - F.col("t")).alias("seconds")),
+        F.struct((F.col("day") + 1).alias("day"), (F.col("until") - midnight).alias("seconds"))))
+    return (
+        spans.select("station", "empty", parts.alias("part")).where(F.col("part.seconds") > 0)
+        .groupBy("station", F.date_from_unix_date(F.col("part.day").cast("int")).alias("day"))
+        .agg(F.sum("part.seconds").alias("observed_seconds"), F.sum(F.when(F.col("empty"), F.col("part.seconds")).otherwise(0)).alias("empty_seconds"))
+    )
+
+
+DAILY_EMPTY_TIME_SQL = FEED_READINGS_CTE + """,
+points AS (
+  SELECT station, ts, bool_or(status = '0') AS online, bool_or(status = '0' AND bikes = '0') AS empty
+  FROM readings WHERE ts IS NOT NULL GROUP BY station, ts
+),
+spans AS (
+  SELECT *, lead(ts) OVER (PARTITION BY station ORDER BY ts) AS until, date_trunc('day', ts) + INTERVAL 1 DAY AS midnight FROM points
+),
+kept AS (SELECT * FROM spans WHERE online AND until <= ts + INTERVAL 60 MINUTE),
+parts AS (
+  SELECT station, CAST(ts AS DATE) AS day, epoch(least(until, midnight)) - epoch(ts) AS s, empty FROM kept
+  UNION ALL SELECT station, CAST(midnight AS DATE), epoch(until) - epoch(midnight), empty FROM kept WHERE until > midnight
+)
+SELECT station, day, sum(s)::BIGINT AS observed_seconds, coalesce(sum(s) FILTER (WHERE empty), 0)::BIGINT AS empty_seconds
+FROM parts GROUP BY station, day
+"""

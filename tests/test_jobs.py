@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockscope import __main__ as cli
 from dockscope.plans import ingest, quality, register
-from dockscope.streaming import batches, event_time
+from dockscope.streaming import batches, board, event_time
 from tests.fixture_feed import FILES
 
 
@@ -104,3 +104,22 @@ def test_late_stockouts_are_stored_per_batch(spark, scratch):
     event_time.start_late_drop_stream(
         spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", 10 * 86_400, None, session_seconds=301).awaitTermination()
     assert [tuple(r) for r in event_time.read_late_drops(spark, f"{scratch}/out").collect()] == [(3, "d", "Old Mill", 1)]
+
+
+def test_report_summarises_each_station(spark, feed, scratch):
+    run(spark, "report", feed, scratch)
+    rows = {r.station: tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/summary").collect()}
+    assert rows["King's Quay"] == (5, "Monday_8", 40.0, 3, 300)
+    assert rows["Old Mill"] == (1, "Friday_12", 100.0, 1, 0)
+    assert spark.read.parquet(f"{scratch}/ranking").count() == spark.read.parquet(f"{scratch}/episodes").select("station").distinct().count() == 4
+
+
+def test_board_is_never_set_back(spark, scratch):
+    feed = f"{scratch}/feed"
+    batches_of_lines = [["0;A;a;b;02-05-2017 12:00:00;7;5", "1;B;a;b;02-05-2017 12:00:00;9;9", "0;C;a;b;xx;1;1"],
+                        ["0;A;a;b;01-05-2017 12:00:00;1;1", "0;A;a;b;02-05-2017 12:00:00; 6 ;x", "0;B;a;b;02-05-2017 13:00:00;;3"]]
+    for i, lines in enumerate(batches_of_lines):
+        write_files(feed, {f"f{i}": lines})
+        run(spark, "board", feed, f"{scratch}/out")
+    rows = sorted((r.station, str(r.last_ts), r.online, r.bikes, r.docks) for r in board.read_board(spark, f"{scratch}/out").collect())
+    assert rows == [("A", "2017-05-02 12:00:00", True, 6, 5), ("B", "2017-05-02 13:00:00", True, None, 3)]
