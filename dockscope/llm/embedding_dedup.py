@@ -134,7 +134,8 @@ def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> Data
                     near = rows[0] @ rows[1].T >= min_cosine
                     yield pd.DataFrame({"id": np.concatenate(ids), "n": np.concatenate((near @ copies[1], copies[0] @ near))})
 
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block_size).cast("int").alias("parts"))
+    # Cut off, so that the join below is between two plain shuffles, of which Spark splits the large partitions.
+    sizes = cut_lineage(members.groupBy("component").agg(F.ceil(F.count("*") / block_size).cast("int").alias("parts")))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (
         members.join(sizes, "component")
