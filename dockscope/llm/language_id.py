@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -292,16 +293,17 @@ def identify(docs: DataFrame, models: LanguageModels, text_col: str = "text") ->
     rejected.  So is every text's language, but without rejection, if the
     models saw no labelled text.  Columns of those three names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    # Spark pickles a broadcast value by reference, which needs this package on the executors; cloudpickle's bytes do not.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
     columns = [c for c in docs.columns if c not in ("language", "language_score", "language_rejected")]
     schema = docs.select(*columns).schema.add("language", "string").add("language_score", "double").add("language_rejected", "boolean")
 
     def add(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        table = _symbol_table()
+        table, known = _symbol_table(), cloudpickle.loads(shared.value)
         for batch in batches:
-            found = shared.value.predict(batch.column(text_col).to_pylist(), table)
+            found = known.predict(batch.column(text_col).to_pylist(), table)
             extra = [pa.array(found[c], t) for c, t in (("language", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *extra], names=schema.names)
 

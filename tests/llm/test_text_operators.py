@@ -7,6 +7,8 @@ texts and columns whose names clash with those that the operators add.
 import base64
 import os
 import random
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +208,19 @@ def test_repeated_mentions_take_the_label_of_the_full_form(spark):
     assert [texts[400][s.start : s.end] for s in rows[400].added] == ["555-0199"]
     assert all(not r.added for i, r in rows.items() if i != 400)
     assert rows[401].base == rows[402].base == []
+
+
+def test_languages_are_found_where_executors_lack_the_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = f"""
+import sys
+sys.path.insert(0, {root!r})
+from pyspark.sql import SparkSession
+from dockscope.llm import language_id
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", {str(tmp_path)!r}).getOrCreate()
+docs = spark.createDataFrame([(i, "some words " * (i + 1), "en") for i in range(20)], "doc_id long, text string, lang string")
+print({{r.language for r in language_id.identify(docs, language_id.train(docs)).collect()}})
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == "{'en'}", done.stderr[-2000:]
