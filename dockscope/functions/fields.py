@@ -65,7 +65,7 @@ def parse_wall_clock(raw: Column | str = "time") -> Column:
     """
     text = _col(raw)
     parts = F.split(text, "[-: ]+", 6)
-    day, month, year, hour, minute, second = [F.get(parts, i).cast("int") for i in range(6)]
+    day, month, year, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
     made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(text.rlike(TIME_PATTERN) & (second < 60) & (year >= 1), made)
 
