@@ -1,13 +1,15 @@
 """Remove passages of lines that an earlier place in the corpus already holds.
 
-Lines are compared by hash.  Of every two neighbouring lines the one with the
-smaller hash is a fingerprint (winnowing), so any repeated run of two lines or
-more shares a fingerprint with the place it repeats, whatever surrounds it.
-Lines that make up half a passage by themselves are fingerprints too.  Each
-fingerprint is matched with its first occurrence only, which keeps the work in
-proportion to the lines however often a line occurs.  A match is then extended
-to the neighbours that agree on both sides; fingerprints are never more than
-one line apart, so this closes every gap within a run.
+Lines are compared by hash.  Of every two neighbouring pairs of lines the one
+with the smaller hash is a fingerprint (winnowing), so any repeated run of three
+lines or more shares a fingerprint with the place it repeats, whatever surrounds
+it.  Pairs with a line that makes up half a passage are fingerprints too, and so
+are single lines that make up a whole one.  Each fingerprint is matched with its
+first occurrence only, which keeps the work in proportion to the lines however
+often a line occurs.  A match is then extended to the neighbours that agree on
+both sides.  Fingerprints within a run leave no gap, so it is found even if its
+parts first occur in different places; only a short line at an end of the run can
+then be missed.
 """
 
 from __future__ import annotations
@@ -31,18 +33,22 @@ def _lines(text: Column) -> Column:
 
 
 def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """The selected lines of each document, each with the lines before and after it."""
+    """The fingerprints of each document: key, number of lines, these lines, and those before and after them."""
     rows = docs.select("id", "version", _lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
     none = F.expr("cast(array(null) as array<struct<pos:int,h:bigint,words:int>>)")
-    n = F.size("lines")
+    later = lambda k: F.slice("lines", F.lit(k + 1), F.size("lines"))
     zipped = F.arrays_zip(
-        F.col("lines").alias("line"),
-        F.concat(none, F.slice("lines", F.lit(1), n - 1)).alias("before"),
-        F.concat(F.slice("lines", F.lit(2), n - 1), none).alias("after"))
+        F.col("lines").alias("line"), F.concat(none, F.slice("lines", F.lit(1), F.size("lines") - 1)).alias("before"),
+        later(1).alias("second"), later(2).alias("after"))
+    pair = lambda a, b: F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.xxhash64(f"{a}.h", f"{b}.h"))
+    own = pair("line", "second")
+    smaller = F.coalesce(own <= pair("second", "after"), F.lit(True)) | F.coalesce(own < pair("before", "line"), F.lit(True))
+    long = F.greatest("line.words", "second.words") * 2 >= min_words
+    keys = F.array_compact(F.array(
+        F.when(F.col("second").isNotNull() & (smaller | long), F.struct(own.alias("key"), F.lit(2).alias("length"))),
+        F.when(F.col("line.words") >= min_words, F.struct(F.col("line.h").alias("key"), F.lit(1).alias("length")))))
     placed = rows.select("id", "version", F.posexplode(zipped).alias("i", "at")).select("id", "version", "i", "at.*")
-    smaller = (F.coalesce(F.col("line.h") <= F.col("after.h"), F.lit(True))
-               | F.coalesce(F.col("line.h") < F.col("before.h"), F.lit(True)))
-    return placed.filter(smaller | (F.col("line.words") * 2 >= min_words))
+    return placed.select("*", F.explode(keys).alias("k")).select("k.*", *placed.columns)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -53,15 +59,18 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     marks = _fingerprints(docs, min_words).withColumn("place", F.struct("id", "version", "i"))
     firsts = cut_lineage(
-        marks.groupBy(F.col("line.h").alias("h"), F.col("line.words").alias("words"))
+        marks.groupBy("key", "length")
         .agg(F.min(F.struct("place", F.col("before.h").alias("before"), F.col("after.h").alias("after"))).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1").select("h", "words", "first")
+        .filter("n > 1").select("key", "length", "first")
     )
-    later = marks.join(firsts, (marks.line.h == firsts.h) & (marks.line.words == firsts.words)).filter("place > first.place")
+    later = marks.join(firsts, ["key", "length"]).filter("place > first.place")
+    at = lambda line, shift: F.struct((F.col("i") + shift).alias("i"), f"{line}.pos", f"{line}.words")
+    is_pair = F.col("length") == 2
     covered = F.array_compact(F.array(
-        F.struct("i", "line.pos", "line.words"),
-        F.when(F.col("before.h") == F.col("first.before"), F.struct((F.col("i") - 1).alias("i"), "before.pos", "before.words")),
-        F.when(F.col("after.h") == F.col("first.after"), F.struct((F.col("i") + 1).alias("i"), "after.pos", "after.words"))))
+        at("line", 0),
+        F.when(is_pair, at("second", 1)),
+        F.when(is_pair & (F.col("before.h") == F.col("first.before")), at("before", -1)),
+        F.when(is_pair & (F.col("after.h") == F.col("first.after")), at("after", 2))))
     in_order = Window.partitionBy("id", "version").orderBy("i")
     lines = (
         later.select("id", "version", F.explode(covered).alias("c")).select("id", "version", "c.*")
