@@ -1,15 +1,11 @@
 """Remove passages of lines that an earlier place in the corpus already holds.
 
-Lines are compared by hash.  Of every two neighbouring pairs of lines the one
-with the smaller hash is a fingerprint (winnowing), so any repeated run of three
-lines or more shares a fingerprint with the place it repeats, whatever surrounds
-it.  Pairs with a line that makes up half a passage are fingerprints too, and so
-are single lines that make up a whole one.  Each fingerprint is matched with its
-first occurrence only, which keeps the work in proportion to the lines however
-often a line occurs.  A match is then extended to the neighbours that agree on
-both sides.  Fingerprints within a run leave no gap, so it is found even if its
-parts first occur in different places; only a short line at an end of the run can
-then be missed.
+A passage is a run of whole lines with 50 words or more.  Fifty words are slid
+over each text word by word, and the lines they touch make a window, so a text
+has at most two windows a line and every passage is a union of windows.  Each
+window is hashed as a whole and matched with its first occurrence only, which
+keeps the work in proportion to the lines however often a line occurs.  Lines go
+only if they lie in a window that stands, line for line, at an earlier place.
 """
 
 from __future__ import annotations
@@ -26,29 +22,27 @@ MIN_WORDS = 50
 
 def _lines(text: Column) -> Column:
     """The lines of a text that are not blank: position, hash and number of words."""
-    described = F.transform(F.split(text, "\n"), lambda line, pos: F.struct(
-        pos.alias("pos"), F.xxhash64(F.trim(line)).alias("h"),
-        F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words")))
+    described = F.transform(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line, pos: F.struct(
+        pos.alias("pos"), F.xxhash64(line).alias("h"),
+        F.when(line == "", 0).otherwise(F.length(line) - F.length(F.translate(line, " ", "")) + 1).alias("words")))
     return F.filter(described, lambda line: line["words"] > 0)
 
 
-def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """The fingerprints of each document: key, number of lines, these lines, and those before and after them."""
-    rows = docs.select("id", "version", _lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
-    none = F.expr("cast(array(null) as array<struct<pos:int,h:bigint,words:int>>)")
-    later = lambda k: F.slice("lines", F.lit(k + 1), F.size("lines"))
-    zipped = F.arrays_zip(
-        F.col("lines").alias("line"), F.concat(none, F.slice("lines", F.lit(1), F.size("lines") - 1)).alias("before"),
-        later(1).alias("second"), later(2).alias("after"))
-    pair = lambda a, b: F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.xxhash64(f"{a}.h", f"{b}.h"))
-    own = pair("line", "second")
-    smaller = F.coalesce(own <= pair("second", "after"), F.lit(True)) | F.coalesce(own < pair("before", "line"), F.lit(True))
-    long = F.greatest("line.words", "second.words") * 2 >= min_words
-    keys = F.array_compact(F.array(
-        F.when(F.col("second").isNotNull() & (smaller | long), F.struct(own.alias("key"), F.lit(2).alias("length"))),
-        F.when(F.col("line.words") >= min_words, F.struct(F.col("line.h").alias("key"), F.lit(1).alias("length")))))
-    placed = rows.select("id", "version", F.posexplode(zipped).alias("i", "at")).select("id", "version", "i", "at.*")
-    return placed.select("*", F.explode(keys).alias("k")).select("k.*", *placed.columns)
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(id, version, key, start, end)``: hash, first and last line of each window of ``min_words`` words."""
+    rows = docs.select("id", "version", _lines(F.col("text")).alias("lines"))
+    # For each word the index of its line.  Words of a line beyond a whole window make no new ones.
+    rows = rows.select("id", "version", "lines", F.flatten(
+        F.transform("lines", lambda line, i: F.array_repeat(i, F.least(line["words"], F.lit(min_words))))).alias("owner"))
+    # Both indexes share a number, as distinct numbers are found by hash and distinct structs by comparing all pairs.
+    spans = F.array_compact(F.array_distinct(F.zip_with(
+        "owner", F.slice("owner", min_words, F.size("owner")), lambda first, last: F.shiftleft(first.cast("long"), 32) + last)))
+    rows = rows.select("id", "version", "lines", F.col("lines.h").alias("hashes"), spans.alias("spans"))
+    first, last = lambda span: F.shiftright(span, 32).cast("int"), lambda span: span.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    windows = F.transform("spans", lambda span: F.struct(
+        F.xxhash64(F.slice("hashes", first(span) + 1, last(span) - first(span) + 1)).alias("key"),
+        F.get("lines", first(span))["pos"].alias("start"), F.get("lines", last(span))["pos"].alias("end")))
+    return rows.select("id", "version", F.explode(windows).alias("w")).select("id", "version", "w.*")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -57,31 +51,15 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Places are ordered by id, then by position.  ``version`` tells rows with
     the same id apart.
     """
-    marks = _fingerprints(docs, min_words).withColumn("place", F.struct("id", "version", "i"))
+    windows = _windows(docs, min_words).withColumn("place", F.struct("id", "version", "start"))
     firsts = cut_lineage(
-        marks.groupBy("key", "length")
-        .agg(F.min(F.struct("place", F.col("before.h").alias("before"), F.col("after.h").alias("after"))).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1").select("key", "length", "first")
-    )
-    later = marks.join(firsts, ["key", "length"]).filter("place > first.place")
-    at = lambda line, shift: F.struct((F.col("i") + shift).alias("i"), f"{line}.pos", f"{line}.words")
-    is_pair = F.col("length") == 2
-    covered = F.array_compact(F.array(
-        at("line", 0),
-        F.when(is_pair, at("second", 1)),
-        F.when(is_pair & (F.col("before.h") == F.col("first.before")), at("before", -1)),
-        F.when(is_pair & (F.col("after.h") == F.col("first.after")), at("after", 2))))
-    in_order = Window.partitionBy("id", "version").orderBy("i")
-    lines = (
-        later.select("id", "version", F.explode(covered).alias("c")).select("id", "version", "c.*")
-        .withColumn("last", F.lag("i").over(in_order))
-        .filter("last is null or last < i")
-        .withColumn("run", F.sum(F.when(F.col("i") == F.col("last") + 1, 0).otherwise(1)).over(in_order))
-    )
+        windows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").select("key", "first"))
+    in_order = Window.partitionBy("id", "version").orderBy("start", "end")
     return (
-        lines.groupBy("id", "version", "run")
-        .agg(F.min("pos").alias("start"), F.max("pos").alias("end"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= min_words)
+        windows.join(firsts, "key").filter("place > first").select("id", "version", "start", "end")
+        .withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("run", F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(in_order))
+        .groupBy("id", "version", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     )
 

@@ -134,27 +134,43 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
         0: (texts[0], 0), 1: (f"\n{own[2]}", 3), 2: (texts[2], 0), 3: (f"{own[4]}\n{short}", 1), 4: (None, 0), 5: ("", 0), 6: ("again\nand again", 78)}
 
 
+def lines_in_repeats(texts, min_words=50):
+    """For each text the number of lines in runs of ``min_words`` words or more that stand whole at an earlier place."""
+    seen, removed = set(), []
+    for text in texts:
+        lines, repeated = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i, len(lines)):
+                run = tuple(lines[i : j + 1])
+                if len(" ".join(run).split()) >= min_words:
+                    repeated |= set(range(i, j + 1)) if run in seen else set()
+                    seen.add(run)
+        removed.append(len(repeated))
+    return removed
+
+
 def test_runs_of_short_lines_are_found_when_each_line_is_common(spark):
     """The lines stand in several places each, mostly beside others; the last texts repeat whole runs of them."""
     rng = random.Random(8)
     stock = [prose(rng, rng.randrange(8, 24)) for _ in range(120)]
     texts = ["\n".join(rng.choices(stock, k=rng.randrange(1, 12))) for _ in range(60)]
     texts += ["\n".join(texts[i].split("\n")[1:]) for i in range(0, 60, 4)]
-    seen, removed = set(), []
-    for text in texts:
-        lines, repeated = text.split("\n"), set()
-        for i, both in enumerate(zip(lines, lines[1:])):
-            repeated |= {i, i + 1} if both in seen else set()
-            seen.add(both)
-        runs = [[]]
-        for i, line in enumerate(lines):
-            runs[-1].append(line) if i in repeated else runs.append([])
-        removed.append(sum(len(run) for run in runs if len(" ".join(run).split()) >= line_dedup.MIN_WORDS))
     rows = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    removed = lines_in_repeats(texts)
     assert [rows[i] for i in range(len(texts))] == removed
     assert sum(removed) > 50
 
 
+def test_frequent_lines_in_a_new_order_stay(spark):
+    """Nearly every pair of neighbouring lines stands somewhere before, but hardly any passage does."""
+    rng = random.Random(9)
+    stock = [prose(rng, rng.randrange(7, 13)) for _ in range(40)]
+    texts = ["\n".join(rng.sample(stock, k=len(stock))) for _ in range(80)]
+    texts.append("\n".join(texts[5].split("\n")[3:12]))
+    rows = {r.doc_id: r.removed_lines for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == lines_in_repeats(texts) == [0] * 80 + [9]
+
+
 def test_equal_rows_and_missing_ids_keep_their_lines_defined(spark):
     long = " ".join(WORDS * 4)
     docs = spark.createDataFrame([(1, long), (1, long), (None, long), (2, long)], "doc_id long, text string")
