@@ -6,7 +6,8 @@ repeated without its country code.  Its nodes are the words of a document that
 hold a digit or an ``@``.  Neighbouring words share a potential, and so do
 words with the same letters and digits however far apart they are.  Loopy
 message passing carries labels along both kinds of links, starting from the
-words that the patterns have settled.
+words that the patterns have settled.  Every other mention, before or after, is
+also linked with a settled one directly, so its distance does not matter.
 
 The field's weights are fitted by pseudo-likelihood on what the patterns find
 in a sample of the texts themselves.
@@ -96,6 +97,7 @@ class Words:
     settled: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    anchors: np.ndarray
 
 
 def _features(word: str) -> list[bool]:
@@ -105,9 +107,22 @@ def _features(word: str) -> list[bool]:
         0 < word.count(".") != 3, digits <= 2, digits == 3, digits == 4, 5 <= digits <= 7, 8 <= digits <= 13, digits >= 14]
 
 
+def _anchors(cores: list[str], labels: list[int], linked: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Links from each open word to a settled mention of the same data, one for each kind, unless ``linked`` has it."""
+    whole = {}
+    for node, (core, label) in enumerate(zip(cores, labels)):
+        if label != _NONE and len(core) >= MIN_SHARED:
+            whole.setdefault(core, {}).setdefault(label, node)
+    links = []
+    for node, (core, label) in enumerate(zip(cores, labels)):
+        if label == _NONE:
+            links += [(other, node) for other in whole.get(core, {}).values() if not {(other, node), (node, other)} & linked]
+    return links
+
+
 def field_words(text: str, found: list[tuple[int, int, int]]) -> Words:
     """Nodes for the words with a digit or ``@``; those that a pattern touches are settled."""
-    spans, labels, cores, chain, skip, last = [], [], [], [], [], {}
+    spans, labels, words, cores, chain, skip, last = [], [], [], [], [], [], {}
     at, before = 0, None
     for number, match in enumerate(_WORD.finditer(text)):
         word = match[0]
@@ -119,19 +134,20 @@ def field_words(text: str, found: list[tuple[int, int, int]]) -> Words:
         node = len(spans)
         spans.append((start, end))
         labels.append(found[at][2] if at < len(found) and found[at][0] < end else _NONE)
-        cores.append(word)
+        words.append(word)
         if before == number - 1:
             chain.append((node - 1, node))
         before = number
         core = _MARKS.sub("", word).lower()
+        cores.append(core)
         if len(core) >= MIN_SHARED:
-            # One link to the last occurrence is enough: messages travel on from there.
             if core in last:
                 skip.append((last[core], node))
             last[core] = node
+    anchors = _anchors(cores, labels, set(skip))
     labels = np.array(labels, dtype=np.int64)
     pairs = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
-    return Words(spans, np.array([_features(w) for w in cores], dtype=float), labels, labels != _NONE, pairs(chain), pairs(skip))
+    return Words(spans, np.array([_features(w) for w in words], dtype=float), labels, labels != _NONE, pairs(chain), pairs(skip), pairs(anchors))
 
 
 @dataclass
@@ -170,8 +186,9 @@ def label_chances(words: Words, weights: Weights, rounds: int = ROUNDS) -> np.nd
     own = words.features @ weights.unary
     own[words.settled] = -50.0
     own[words.settled, words.labels[words.settled]] = 50.0
-    edges = np.vstack([words.chain, words.skip])
-    tables = np.concatenate([np.repeat(t[None], len(e), axis=0) for t, e in ((weights.chain, words.chain), (weights.skip, words.skip))])
+    links = ((weights.chain, words.chain), (weights.skip, words.skip), (weights.skip, words.anchors))
+    edges = np.vstack([e for _, e in links])
+    tables = np.concatenate([np.repeat(t[None], len(e), axis=0) for t, e in links])
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
     tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(edges))
@@ -192,16 +209,15 @@ def repeated_spans(text: str, found: list[tuple[int, int, int]], weights: Weight
         return []
     words = field_words(text, found)
     # Only words that repeat one of another standing can gain a label from afar.
-    repeats = words.skip[words.settled[words.skip].any(axis=1)]
+    distant = np.vstack([words.skip, words.anchors])
+    repeats = distant[words.settled[distant].any(axis=1)]
     if words.settled[repeats].all():
         return []
     chances = label_chances(words, weights)
     best = chances.argmax(axis=1)
     sure = (chances.max(axis=1) >= MIN_PROBABILITY) & (best != _NONE) & ~words.settled
     supported = np.zeros(len(best), dtype=bool)
-    for a, b in words.skip:
-        if best[a] == best[b]:
-            supported[[a, b]] |= words.settled[[b, a]] | supported[[b, a]]
+    supported[repeats[best[repeats[:, 0]] == best[repeats[:, 1]]]] = True
     joined = {int(b) for a, b in words.chain if sure[a] and sure[b] and best[a] == best[b]}
     spans, run = [], []
     for node in [*np.flatnonzero(sure).tolist(), None]:
