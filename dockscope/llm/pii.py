@@ -33,6 +33,8 @@ SAMPLE_DOCUMENTS = 4000
 MIN_PROBABILITY = 0.9
 #: Letters and digits that two words must share to be linked over a distance.
 MIN_SHARED = 4
+#: Most digits that a complete form has.
+MAX_DIGITS = 19
 ROUNDS = 10
 #: Potential of two linked words having the same label, before anything is learned.
 AGREEMENT = 3.0
@@ -108,15 +110,27 @@ def _features(word: str) -> list[bool]:
 
 
 def _anchors(cores: list[str], labels: list[int], linked: set[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Links from each open word to a settled mention of the same data, one for each kind, unless ``linked`` has it."""
-    whole = {}
+    """Links from each open word to a settled mention of the same data, one for each kind, unless ``linked`` has it.
+
+    Words match if their letters and digits are equal or, for numbers, if the
+    digits of one end with those of the other.
+    """
+    whole, endings = {}, {}
+    number = lambda core: core.isascii() and core.isdigit()
+    tails = lambda core: (core[-n:] for n in range(min(len(core), MAX_DIGITS), MIN_SHARED - 1, -1))
     for node, (core, label) in enumerate(zip(cores, labels)):
         if label != _NONE and len(core) >= MIN_SHARED:
             whole.setdefault(core, {}).setdefault(label, node)
+            for tail in tails(core) if number(core) else ():
+                endings.setdefault(tail, {}).setdefault(label, node)
     links = []
     for node, (core, label) in enumerate(zip(cores, labels)):
-        if label == _NONE:
-            links += [(other, node) for other in whole.get(core, {}).values() if not {(other, node), (node, other)} & linked]
+        if label == _NONE and len(core) >= MIN_SHARED and whole:
+            near = dict(whole.get(core, {}))
+            if number(core):
+                for found in (endings.get(core, {}), *(whole.get(tail, {}) for tail in tails(core))):
+                    near = found | near
+            links += [(other, node) for other in near.values() if not {(other, node), (node, other)} & linked]
     return links
 
 

@@ -251,10 +251,13 @@ def test_all_mentions_before_and_after_the_full_form_are_found(spark):
     """All numbers are made up."""
     rng = random.Random(7)
     texts = [f"{prose(rng, 5)} call +1 (743) 555-{i} or +1743555{i} or 10.0.0.{i % 250} now" for i in range(1000, 1400)]
-    texts += [" then ".join(["so 555-0199"] * 15 + ["call +1 (743) 555-0199"] + ["and 555-0199"] * 15 + ["not 555-0111"])]
+    texts += [" then ".join(["so 555-0199"] * 15 + ["call +1 (743) 555-0199"] + ["and 555-0199"] * 15 + ["not 555-0111"]),
+              "first 7435550199 or 743-555-0199 then +17435550199 and later 7435550199 not 7435550111"]
     docs = table(spark, texts)
     rows = {r.id: r for r in pii.find_personal_data(docs, pii.learn(docs)).collect()}
     assert [texts[400][s.start : s.end] for s in rows[400].added] == ["555-0199"] * 30
+    assert [texts[401][s.start : s.end] for s in rows[401].added] == ["7435550199", "743-555-0199", "7435550199"]
+    assert all(s.kind == 3 for i in (400, 401) for s in rows[i].added)
     assert all(not r.added for i, r in rows.items() if i < 400)
 
 
