@@ -34,6 +34,8 @@ MIN_VECTORS_PER_PART = 1 << 12
 TILE = 1 << 10
 #: Pairs multiplied in full at once.
 PAIRS = 1 << 16
+#: Where more than one in this many pairs is left, a whole tile is multiplied at once.
+DENSE = 32
 #: Most partitions of the comparison; beyond it, a partition works through several cells.
 MAX_PARTITIONS = 20_000
 
@@ -50,12 +52,28 @@ def _with_slack(statistics: np.ndarray, values: np.ndarray, share: float) -> np.
     return np.column_stack([statistics, share * (1 + np.linalg.norm(values.astype(np.float64), axis=1))])
 
 
+def _levels(values: np.ndarray, share: float) -> list[np.ndarray]:
+    """The statistics at every resolution; at the finest, each component is a segment of its own."""
+    return [_with_slack(x, values, share) for x in (*(segment_statistics(values, n) for n in LEVELS), values.astype(np.float64))]
+
+
+def _rule_out(may: np.ndarray, mine: np.ndarray, theirs: np.ndarray, limit: np.ndarray) -> None:
+    """Clear the pairs in ``may`` whose bound is below the query's limit: one by one if few are left, else all at once."""
+    if np.count_nonzero(may) * DENSE > may.size:
+        may &= mine @ theirs.T >= limit[:, None]
+        return
+    query, vector = np.nonzero(may)
+    for i in range(0, len(query), PAIRS):
+        q, v = query[i : i + PAIRS], vector[i : i + PAIRS]
+        may[q, v] = np.einsum("ij,ij->i", mine[q], theirs[v]) >= limit[q]
+
+
 class _Best:
     """The best results so far for up to ``TILE`` queries."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray, k: int):
         self.ids, self.values, self.k = ids, values, k
-        self.levels = [_with_slack(segment_statistics(values, n), values, 1e-9) for n in LEVELS]
+        self.levels = _levels(values, 1e-9)
         self.query, self.other, self.score = (np.zeros(0, np.int64) for _ in range(3))
         #: Score that a query's next result must reach.
         self.limit = np.full(len(ids), -np.inf)
@@ -77,20 +95,17 @@ class _Best:
 
     def compare(self, ids: np.ndarray, values: np.ndarray, levels: list[np.ndarray]) -> None:
         """Take up to ``TILE`` vectors into the results."""
-        bound = self.levels[0] @ levels[0].T
         fresh = np.flatnonzero(np.isinf(self.limit))
+        may = np.ones((len(self.ids), len(ids)), dtype=bool)
         if len(fresh):
-            # The most promising vectors set the first limits.
+            # The best of the first vectors set the first limits.
             few = min(self.k + 1, len(ids))
-            first = np.argpartition(-bound[fresh], few - 1, axis=1)[:, :few]
+            first = np.argpartition(-(self.levels[-1][fresh] @ levels[-1].T), few - 1, axis=1)[:, :few]
             self._multiply(ids, values, np.repeat(fresh, few), first.ravel())
-            bound[fresh[:, None], first] = -np.inf
-        query, vector = np.nonzero((bound >= self.limit[:, None]) & (bound > -np.inf))
-        for mine, theirs in zip(self.levels[1:], levels[1:]):
-            near = [np.einsum("ij,ij->i", mine[query[i : i + PAIRS]], theirs[vector[i : i + PAIRS]]) for i in range(0, len(query), PAIRS)]
-            if near:
-                may = np.concatenate(near) >= self.limit[query]
-                query, vector = query[may], vector[may]
+            may[fresh[:, None], first] = False
+        for mine, theirs in zip(self.levels, levels):
+            _rule_out(may, mine, theirs, self.limit)
+        query, vector = np.nonzero(may)
         if len(query):
             self._multiply(ids, values, query, vector)
 
@@ -124,7 +139,7 @@ def _search(k: int):
             if not is_vector:
                 tiles.append(_Best(ids, values, k))
             elif tiles:
-                levels = [_with_slack(segment_statistics(values, n), values, 1.0) for n in LEVELS]
+                levels = _levels(values, 1.0)
                 for tile in tiles:
                     tile.compare(ids, values, levels)
         yield from results()
