@@ -211,36 +211,58 @@ def _fit(languages: list[str], grams: np.ndarray, counts: np.ndarray) -> Languag
 def _count_grams(order: int):
     """Per batch, how often each language's texts hold each n-gram of the full length."""
 
+    def pieces(texts: pd.Series) -> Iterator[list[str]]:
+        """The texts in lists of about ``BLOCK`` characters; longer texts are cut."""
+        held, size = [], 0
+        for text in texts:
+            for i in range(0, len(text), BLOCK):
+                held.append(text[i : i + BLOCK])
+                size += len(held[-1])
+                if size >= BLOCK:
+                    yield held
+                    held, size = [], 0
+        if held:
+            yield held
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = _symbol_table()
         for batch in batches:
             for language, rows in batch.groupby("language"):
-                texts = [t[i : i + BLOCK] for t in rows["text"] for i in range(0, len(t), BLOCK)]
-                found, _ = symbols(texts, table, order)
-                windows = np.lib.stride_tricks.sliding_window_view(found, order)
-                windows = windows[windows[:, -1] != _EDGE]
-                grams, counts = np.unique(windows, axis=0, return_counts=True)
-                yield pd.DataFrame({"language": language, "gram": [g.tolist() for g in grams], "n": counts})
+                for texts in pieces(rows["text"]):
+                    found, _ = symbols(texts, table, order)
+                    if len(found) < order:
+                        continue
+                    windows = np.lib.stride_tricks.sliding_window_view(found, order)
+                    grams, counts = np.unique(windows[windows[:, -1] != _EDGE], axis=0, return_counts=True)
+                    # Without rows, a list column would have no type.
+                    if len(grams):
+                        yield pd.DataFrame({"language": language, "gram": grams.tolist(), "n": counts})
 
     return count
 
 
+def drawn(share: Column, *key: str) -> Column:
+    """Whether a row belongs to a sample of the given share, however small, decided by a hash of its ``key``."""
+    return F.xxhash64(*key) / F.lit(2.0**64) + 0.5 < share
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           order: int = ORDER, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels:
     """Fit one model per language on about ``texts_per_language`` whole texts of each.
 
-    The texts are drawn by a hash of id and text, so that equal rows count once or
-    not at all.  Rows without text or language are ignored.  What reaches the
-    driver is the sample's n-gram counts, whose number the sample size bounds.
+    The texts are drawn by a hash of id and text, so rows that are equal in both
+    are drawn together.  Rows without text or language are ignored, and so are
+    languages whose drawn texts have no letter.  What reaches the driver is the
+    sample's n-gram counts, whose number the sample size bounds.
     """
     usable = labelled.select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     usable = usable.filter("language is not null and text is not null")
     sizes = {r["language"]: r["count"] for r in usable.groupBy("language").count().collect()}
     if not sizes:
         return LanguageModels([], [], 0.0)
-    draw = F.pmod(F.xxhash64("id", F.length("text")), F.lit(1_000_000))
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, int(min(1, texts_per_language / n) * 1_000_000))))
-    sample = cut_lineage(usable.filter(draw < share[F.col("language")]).withColumn("calibrate", F.pmod(F.xxhash64("text"), F.lit(5)) == 0))
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, texts_per_language / n)))
+    sample = usable.withColumn("size", F.length("text")).filter(drawn(share[F.col("language")], "id", "size"))
+    sample = cut_lineage(sample.withColumn("calibrate", F.pmod(F.xxhash64("text"), F.lit(5)) == 0))
     counted = (
         sample.filter("not calibrate").select("language", "text")
         .mapInPandas(_count_grams(order), "language string, gram array<long>, n long")
@@ -329,5 +351,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is accepted, judged by models trained on their own labelled rows."""
-    found = identify(docs, train(docs.filter(~held_out())))
-    return found.filter("not language_rejected").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return identify(whole, train(docs.filter(~held_out()))).filter("not language_rejected").select("doc.*")

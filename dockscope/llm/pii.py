@@ -263,7 +263,9 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for a, b in ((0, 1), (1, 0)):
                 np.add.at(around[2], words.skip[:, a], one[words.skip[:, b]])
             rows += np.hstack([words.features, *around, words.labels[:, None]]).astype(int).tolist()
-        yield pd.DataFrame({"example": rows})
+        # Without rows, a list column would have no type.
+        if rows:
+            yield pd.DataFrame({"example": rows})
 
 
 def learn(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_DOCUMENTS) -> Weights:

@@ -103,6 +103,33 @@ def test_without_labels_nothing_is_rejected_for_its_language(spark, empty):
     assert [(r.language, r.language_rejected) for r in rows] == [("und", False), ("und", True)]
 
 
+def test_letterless_samples_give_no_model(spark):
+    """Some labelled texts have letters, those of one language have none, and a short one fills no n-gram."""
+    rows = [(i, "some words here", "en") for i in range(30)] + [(100 + i, t, "xx") for i, t in enumerate(["", "12", "!?", " "] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(docs).languages == ["en"]
+    assert language_id.train(docs.filter("lang = 'xx'")).languages == []
+    found = language_id.identify(docs, language_id.train(docs.filter("lang = 'xx'"))).collect()
+    assert {(r.language, r.language_rejected) for r in found} == {("und", False), ("und", True)}
+
+
+def test_samples_of_any_share_are_drawn(spark):
+    ids = spark.range(2_000_000)
+    for share in (400 / 2_000_000, 0.25, 400 / 10**10):
+        expected = 2_000_000 * share
+        assert abs(ids.filter(language_id.drawn(F.lit(share), "id")).count() - expected) <= 5 * expected**0.5 + 1
+    assert ids.filter(language_id.drawn(F.lit(7.0), "id")).count() == 2_000_000
+    # Of ten billion rows, 400 would be drawn: as many hashes lie below the share of the range.
+    assert ids.select(F.min(F.xxhash64("id") / F.lit(2.0**64) + 0.5)).first()[0] > 0
+
+
+def test_columns_named_like_the_results_survive(spark):
+    rows = [(i, "some words here", "en", f"own {i}") for i in range(30)] + [(30, "12", None, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, language string")
+    kept = language_id.keep_identified(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[:30]
+
+
 def test_character_model_is_a_distribution(spark):
     """After any context, the probabilities of all symbols add up to one."""
     import numpy as np
@@ -112,11 +139,11 @@ def test_character_model_is_a_distribution(spark):
     tables = language_id._symbol_table()
     for context in ("ab", "ba a", "bb"):
         total = 0
-        for symbol in "ab ":
+        for symbol in "ab z":
             found, _ = language_id.symbols([context + symbol + "a"], tables, models.order)
             at = models.order - 1 + len(context)
             total += np.exp(models.log_probs(language_id._hashes(found, models.order))[at, 0])
-        assert 0.8 < total < 1.0001
+        assert abs(total - 1) < 1e-3
 
 
 def test_repeated_passages_go_and_first_copies_stay(spark):
@@ -275,3 +302,10 @@ print({{r.language for r in language_id.identify(docs, language_id.train(docs)).
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert done.stdout.strip() == "{'en'}", done.stderr[-2000:]
+
+
+def test_texts_without_digits_have_no_personal_data(spark, empty):
+    """No word is a candidate, so there is nothing to learn from."""
+    docs = table(spark, ["plain words only"] * 20 + [None, ""])
+    assert all(not r.base and not r.added for r in pii.find_personal_data(docs, pii.learn(docs)).collect())
+    assert pii.find_personal_data(empty, pii.learn(empty)).count() == 0
