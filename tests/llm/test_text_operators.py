@@ -198,6 +198,20 @@ def test_frequent_lines_in_a_new_order_stay(spark):
     assert [rows[i] for i in range(len(texts))] == lines_in_repeats(texts) == [0] * 80 + [9]
 
 
+def test_words_are_counted_however_they_are_spaced(spark):
+    """Tables and code hold many blanks; short lines of them stay, and long ones go like any other."""
+    rng = random.Random(10)
+    space = lambda: rng.choice([" ", "  ", "\t", " \t ", "\r", " " * 60])
+    spaced = lambda n: rng.choice(["", " ", "\t"]) + "".join(rng.choice(WORDS) + space() for _ in range(n))
+    stock = [spaced(rng.choice([0, 1, 5, 12, 49, 50])) for _ in range(30)] + ["| a" + " " * 60 + "| b |", "\t", " "]
+    texts = ["\n".join(stock[i : i + rng.randrange(1, 9)]) for i in rng.choices(range(len(stock)), k=60)]
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    lines = lambda t: [line.strip(" ") for line in t.split("\n") if line.split()]
+    removed = lines_in_repeats(["\n".join(lines(t)) for t in texts])
+    assert [len(lines(t)) - len(lines(rows[i])) for i, t in enumerate(texts)] == removed
+    assert sum(removed) > 20
+
+
 def test_equal_rows_and_missing_ids_keep_their_lines_defined(spark):
     long = " ".join(WORDS * 4)
     docs = spark.createDataFrame([(1, long), (1, long), (None, long), (2, long)], "doc_id long, text string")
