@@ -182,8 +182,22 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("ranges") > 0).alias("contaminated"))
 
 
-def keep_uncontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs."""
-    found = find_passages(docs, items)
-    hit = found.filter(F.size("ranges") > 0).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+def keep_uncontaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in whose text no benchmark window occurs, each judged by itself.
+
+    Each block of items is searched in what the blocks before it left, so the
+    documents are read once and never shuffled.
+    """
+
+    def without_hits(shared):
+        def keep(batches: Iterator) -> Iterator:
+            index = PassageIndex(shared.value)
+            for batch in batches:
+                clean = [not index.hits(words_of(text))[0] for text in batch.column(text_col).to_pylist()]
+                yield batch.filter(clean) if not all(clean) else batch
+
+        return keep
+
+    for block in _blocks(items, "item_id", "text", BLOCK_BYTES):
+        docs = docs.mapInArrow(without_hits(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
+    return docs

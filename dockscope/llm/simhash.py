@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockscope.llm.components import connected_components
-from dockscope.llm.storage import cut_lineage
+from dockscope.llm.storage import cut_lineage, stored
 from dockscope.sources.feed import read_table
 
 SHINGLE_WORDS = 3
@@ -55,16 +55,20 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(majority.view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, fp)`` for every row, the fingerprint held as a signed long."""
+def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, fp)`` and the columns in ``keep`` for every row, the fingerprint held as a signed long."""
+
+    def add(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prints = np.array([fingerprint(t, words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fp": prints.view(np.int64)})
+            prints = np.array([fingerprint(t, words) for t in batch.column(text_col).to_pylist()], dtype=np.uint64)
+            kept = [batch.column(c) for c in ("id", *keep)]
+            yield pa.RecordBatch.from_arrays([kept[0], pa.array(prints.view(np.int64)), *kept[1:]], names=["id", "fp", *keep])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(add, "id long, fp long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_col, *keep)
+    return rows.mapInArrow(add, rows.select("id", F.lit(0).cast("long").alias("fp"), *keep).schema)
 
 
 class BKTree:
@@ -158,8 +162,9 @@ def near_duplicates(
     words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
     shard_size: int = SHARD_SIZE,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, fp, component)`` per row: documents linked by fingerprints within ``max_bits`` bits.
+    """``(id, fp, component)`` and the columns in ``keep`` per row: documents linked by fingerprints within ``max_bits`` bits.
 
     ``component`` is the smallest id reachable over links, the row's own id
     included.  Texts that are null or without words share fingerprint 0 and
@@ -167,7 +172,7 @@ def near_duplicates(
     each keep a row.  A row without an id never names a component.  Other
     columns of ``docs`` are not read.
     """
-    found = cut_lineage(with_fingerprints(docs, id_col, text_col, words))
+    found = cut_lineage(with_fingerprints(docs, id_col, text_col, words, keep))
     prints = cut_lineage(found.groupBy("fp").agg(F.min("id").alias("first")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +188,7 @@ def near_duplicates(
         "fp", "first", F.coalesce("component", "fp").alias("root"))
     named = labelled.groupBy("root").agg(F.min("first").alias("component"))
     classes = labelled.join(named, "root").select("fp", "component")
-    return found.join(classes, "fp").select("id", "fp", "component")
+    return found.join(classes, "fp").select("id", "fp", "component", *keep)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +202,21 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents left when each near-duplicate group keeps the one with the smallest id."""
-    groups = near_duplicates(docs)
-    dropped = groups.filter("id > component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents left when each near-duplicate group keeps the one with the smallest id.
+
+    Rows are told apart by a hash of id and text, so a missing or repeated id
+    affects no other group.  A document without an id stays only if its whole
+    group has none, and of rows that are equal in id and text, one stays.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = near_duplicates(docs.select(key, "doc_id", "text"), "key", keep=("doc_id",))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
+    stays = groups.groupBy("component").agg(first.alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    surplus = stored(groups.join(stays, "component").groupBy(F.col("id").alias("key")).agg(
+        F.bool_or(F.col("id") == F.col("first")).alias("stays"), F.count("*").alias("n")).filter("not stays or n > 1"))
+    whole = docs.select(F.struct("*").alias("doc"), key)
+    kept = whole.join(surplus, "key", "left_anti")
+    repeated = surplus.filter("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(whole.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("doc.*")

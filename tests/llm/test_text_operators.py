@@ -78,6 +78,16 @@ def test_one_document_of_each_group_stays(spark, empty):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 5]
     assert simhash.near_duplicates(empty).count() == 0
+    assert simhash.keep_one_per_group(empty).count() == 0
+
+
+def test_one_document_stays_without_or_with_repeated_ids(spark):
+    rows = [(None, "same text here", "a"), (None, "same text here", "a"), (7, "same text here", "b"), (7, "other words altogether", "c"),
+            (8, "third and last one", "d"), (8, "third and last one", "e"), (None, None, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "other words altogether", "same text here", "third and last one"]
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
@@ -249,6 +259,8 @@ def test_passages_match_brute_force(spark, block_bytes):
 def test_uncontaminated_documents_stay(spark):
     items = spark.createDataFrame([(1, " ".join(WORDS))], "item_id long, text string")
     docs = table(spark, [" ".join(WORDS), " ".join(WORDS[:9]), None])
+    odd = spark.createDataFrame([(None, " ".join(WORDS)), (3, " ".join(WORDS)), (3, "clean"), (None, "clean too")], "doc_id long, text string")
+    assert sorted(r.text for r in decontaminate.keep_uncontaminated(odd, items).collect()) == ["clean", "clean too"]
     assert sorted(r.doc_id for r in decontaminate.keep_uncontaminated(docs, items).collect()) == [1, 2]
     assert decontaminate.keep_uncontaminated(docs, items.limit(0)).count() == 3
 
