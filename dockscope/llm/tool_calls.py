@@ -11,10 +11,13 @@ without blanks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockscope.llm.storage import cut_lineage
+from dockscope.llm.storage import cut_lineage, stored
+
+#: Most calls of a conversation that are ordered in one expression.
+CALLS_AT_ONCE = 2000
 
 _CALLS = "array<struct<id:string,name:string,arguments:variant,uses:array<string>>>"
 
@@ -44,14 +47,39 @@ def calls_and_results(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return calls, results
 
 
-def topological_levels(calls: DataFrame) -> DataFrame:
+def _levels(uses: Column) -> Column:
+    """Level of each call of a conversation, -1 in circles, from the positions of the calls that each uses.
+
+    Calls are gone through in order, which settles every call that uses
+    earlier ones only.  Each call that uses a later one may need another pass.
+    """
+    level = lambda used: F.when(F.size(used) == 0, 0).when(F.array_contains(used, -1), -1).otherwise(F.array_max(used) + 1)
+    one_pass = lambda before: F.aggregate(
+        uses, F.expr("cast(array() as array<int>)"),
+        lambda done, used: F.concat(done, F.array(level(F.transform(used, lambda at: F.coalesce(F.get(done, at), F.get(before, at)))))))
+    later = F.size(F.filter(uses, lambda used, i: F.exists(used, lambda at: at >= i)))
+    return F.aggregate(F.sequence(F.lit(0), later), F.transform(uses, lambda used: F.lit(-1)), lambda before, _: one_pass(before))
+
+
+def topological_levels(calls: DataFrame, max_calls: int = CALLS_AT_ONCE) -> DataFrame:
     """``(conv_id, id, level)``: 0 for calls that use no other, else one more than the highest level used.
 
-    Each round settles the calls that wait for nothing, so there are as many
-    rounds as the longest chain of uses has calls.  Uses of unknown calls do
-    not count.  Calls that use each other in a circle, or depend on such
-    calls, get no row.
+    Uses of unknown calls do not count.  Calls that use each other in a
+    circle, or depend on such calls, get no row.  Each conversation is ordered
+    in one expression, however long its chains are; only those with more than
+    ``max_calls`` calls are ordered by joins.
     """
+    large = stored(calls.groupBy("conv_id").count().filter(F.col("count") > max_calls).select("conv_id"))
+    whole = calls.join(large, "conv_id", "left_anti").groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "id", "uses"))).alias("calls"))
+    position = lambda used: (F.array_position("calls.id", used) - 1).cast("int")
+    uses = F.transform("calls", lambda call: F.filter(F.transform(F.coalesce(call["uses"], F.array()), position), lambda at: at >= 0))
+    found = whole.select("conv_id", "calls", uses.alias("uses")).select("conv_id", F.explode(F.arrays_zip(F.col("calls.id").alias("id"), _levels(F.col("uses")).alias("level"))).alias("c"))
+    found = found.select("conv_id", "c.id", "c.level").filter("level >= 0")
+    return found if large.isEmpty() else found.unionByName(_levels_by_joins(calls.join(large, "conv_id", "left_semi")))
+
+
+def _levels_by_joins(calls: DataFrame) -> DataFrame:
+    """The same for conversations of any size.  Each round settles the calls that wait for nothing."""
     known = calls.select("conv_id", "id")
     waits = cut_lineage(
         calls.select("conv_id", "id", F.explode(F.array_distinct("uses")).alias("used"))
@@ -77,7 +105,7 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     """
     tools = schemas.groupBy("name").agg(F.map_from_entries(F.collect_set(F.struct("parameter", F.struct("type", "required")))).alias("parameters"))
     given = F.from_json("arguments", "map<string,variant>")
-    checked = calls.join(F.broadcast(tools), "name", "left").withColumn("given", F.coalesce(given, F.expr("cast(map() as map<string,variant>)")))
+    checked = calls.join(tools, "name", "left").withColumn("given", F.coalesce(given, F.expr("cast(map() as map<string,variant>)")))
     found = F.expr("""
         case when parameters is null then array('unknown tool') else concat(
           transform(filter(map_entries(parameters), p -> p.value.required and not map_contains_key(given, p.key)), p -> concat('missing ', p.key)),

@@ -109,3 +109,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "d"): (None, "circular", ["unknown tool"]), (1, "e"): (None, "circular", None), (2, "a"): (0, "unanswered", None)}
     assert found[1, "b"].record == '{"arguments":{"x":1,"y":2},"id":"b","name":"sum","result":{"k":[1,2],"z":1}}'
     assert tool_calls.link_tool_calls(frame.limit(0), schemas).count() == 0
+
+
+def longest_chains(calls):
+    """Levels by trying again until nothing changes."""
+    ids, levels = {(c, i) for c, _, i, _ in calls}, {}
+    for _ in calls:
+        for c, _, i, uses in calls:
+            known = [(c, u) for u in uses or () if (c, u) in ids]
+            if all(k in levels for k in known):
+                levels[c, i] = max((levels[k] + 1 for k in known), default=0)
+    return levels
+
+
+def test_levels_equal_the_longest_chains(spark):
+    """Uses point both ways, some in circles, and one conversation is a chain of 500 calls in order, another in reverse."""
+    rng = random.Random(3)
+    calls = [(c, i // 2, f"c{i}", rng.choice([None, [], [f"c{rng.randrange(12)}", "gone"], [f"c{max(0, i - 1 - k)}" for k in range(2)]]))
+             for c in range(40) for i in range(10)]
+    calls += [(100, i, f"c{i}", [f"c{i - 1}"]) for i in range(500)] + [(101, i, f"c{i}", [f"c{i + 1}"]) for i in range(100)]
+    frame = spark.createDataFrame(calls, "conv_id long, turn long, id string, uses array<string>")
+    expected = longest_chains(calls)
+    assert expected[100, "c499"] == 499 and expected[101, "c0"] == 99 and len(expected) < len(calls)
+    assert {(r.conv_id, r.id): r.level for r in tool_calls.topological_levels(frame).collect()} == expected
+    short = [c for c in calls if c[0] < 40]
+    frame = spark.createDataFrame(short, "conv_id long, turn long, id string, uses array<string>")
+    assert {(r.conv_id, r.id): r.level for r in tool_calls.topological_levels(frame, max_calls=9).collect()} == longest_chains(short)
