@@ -29,6 +29,14 @@ RULES = (
 MIN_GOOD = 0.5
 #: Posterior standard deviations between the expected share and its upper bound.
 BOUND_DEVIATIONS = 1.645
+#: Suffixes of two parts below which domains are registered; any other suffix has one part.
+TWO_PART_SUFFIXES = (
+    "ac.jp", "ac.nz", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au", "com.br",
+    "com.cn", "com.hk", "com.mx", "com.my", "com.sg", "com.tr", "com.tw", "com.ua", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
+#: Words of its own that a good page has at least.
+MIN_PAGE_WORDS = 50
+#: Trades that a good page's host does not name.
+UNWANTED = ("ads", "adult", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "slots", "spam", "warez", "xxx")
 #: Range for the weight of a prior, in pages.
 PRIOR_PAGES = (1.0, 1000.0)
 
@@ -76,15 +84,23 @@ def _posterior(weight: float) -> Column:
     return (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def suffix_and_domain(host: Column, two_part: tuple[str, ...] = TWO_PART_SUFFIXES) -> tuple[Column, Column]:
+    """Public suffix and registered domain of a host; both are the host itself if it has no more parts."""
+    long = F.substring_index(host, ".", -2).isin(*two_part)
+    return (F.when(long, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1)),
+            F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)))
+
+
+def host_reputation(pages: DataFrame, two_part_suffixes: tuple[str, ...] = TWO_PART_SUFFIXES) -> DataFrame:
     """``(host, expected, upper)`` from ``pages(host, good)``, where ``good`` is 1, 0 or, without a label, null.
 
     A host without labelled pages takes its domain's share.  If no page is
     labelled at all, both numbers are null.
     """
+    suffix, domain = suffix_and_domain(F.col("host"), two_part_suffixes)
     hosts = cut_lineage(
         pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-        .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+        .withColumn("domain", domain).withColumn("suffix", suffix))
     sums = (F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = hosts.agg(*sums).first()
     overall = total["good"] / total["n"] if total["n"] else None
@@ -99,7 +115,8 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     return judged.select("host", expected.alias("expected"), (expected + BOUND_DEVIATIONS * deviation).alias("upper"))
 
 
-def judge(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple = RULES) -> DataFrame:
+def judge(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple = RULES,
+          two_part_suffixes: tuple[str, ...] = TWO_PART_SUFFIXES) -> DataFrame:
     """``(id, host, path, rule, verdict, expected_good)`` per row of ``pages``.
 
     ``outcomes(id, good)`` labels some pages; where a page has several labels,
@@ -110,7 +127,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", url_co
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     labels = outcomes.groupBy("id").agg(F.min("good").alias("good"))
-    reputation = host_reputation(rows.join(labels, "id", "left").select("host", "good"))
+    reputation = host_reputation(rows.join(labels, "id", "left").select("host", "good"), two_part_suffixes)
     blocked = F.coalesce(F.col("upper") < MIN_GOOD, F.lit(False))
     return (
         rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).join(reputation, "host", "left")
@@ -119,12 +136,21 @@ def judge(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", url_co
     )
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict on every row of ``pages``: ``page_id, host, path, rule, verdict, expected_good``.
+def page_outcomes(pages: DataFrame, min_words: int = MIN_PAGE_WORDS, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
+    """``(id, good)`` for every row of ``pages(page_id, url, html)``.
 
-    A page counts as good if the ``labels`` row of the same number has good
-    quality and no toxic content.
+    A page is good (1) if it has at least ``min_words`` words outside of
+    scripts, styles, navigation and tags, and its host has no part, between
+    dots and hyphens, that names an unwanted trade.  A page without HTML is bad.
     """
-    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    outcomes = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), good.cast("int").alias("good"))
-    return judge(read_table(spark, tables_dir, "pages"), outcomes).withColumnRenamed("id", "page_id")
+    host, _ = host_and_path(F.col("url"))
+    own = F.regexp_replace("html", "(?is)<(script|style|nav)\\b.*?</\\1>|<[^>]*>", " ")
+    words = F.size(F.split(F.trim(F.regexp_replace(own, "\\s+", " ")), " "))
+    named = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, unwanted)))
+    return pages.select(F.col("page_id").alias("id"), (F.coalesce(words >= min_words, F.lit(False)) & ~named).cast("int").alias("good"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict on every row of ``pages``: ``page_id, host, path, rule, verdict, expected_good``."""
+    pages = read_table(spark, tables_dir, "pages")
+    return judge(pages, page_outcomes(pages)).withColumnRenamed("id", "page_id")

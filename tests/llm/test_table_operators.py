@@ -2,8 +2,10 @@
 
 import json
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from dockscope.llm import embedding_dedup, sharding, tool_calls, url_reputation
 from dockscope.llm.components import connected_components
@@ -88,6 +90,53 @@ def test_url_rules_and_reputation(spark):
     assert unlabelled.filter("rule is null and verdict = 'block'").count() == 0
 
 
+def test_registered_domains(spark):
+    hosts = ["a.b.example.co.uk", "example.co.uk", "co.uk", "a.example.org", "org", ""]
+    frame = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [tuple(r) for r in frame.select(*url_reputation.suffix_and_domain(F.col("host"))).collect()] == [
+        ("co.uk", "example.co.uk"), ("co.uk", "example.co.uk"), ("co.uk", "co.uk"), ("org", "example.org"), ("org", "org"), ("", "")]
+
+
+def test_page_outcomes(spark):
+    """The pages are made up."""
+    long = "word " * 50
+    pages = [(1, "http://a.org/x", f"<p>{long}</p>"), (2, "http://a.org/x", f"<p>few words</p><script>{long}</script><NAV>{long}</nav>"),
+             (3, "http://free-Casino.a.org/x", long), (4, "http://casinos.a.org/casino", long), (5, None, None), (6, None, ""), (7, "x", long)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert dict(url_reputation.page_outcomes(frame).collect()) == {1: 1, 2: 0, 3: 0, 4: 1, 5: 0, 6: 0, 7: 1}
+
+
+def expected_verdict(url, rules=url_reputation.RULES):
+    """Host, path and the longest fitting rule with its verdict, in plain Python."""
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host):])[0]
+    host = "".join(c.lower() if c.isascii() else c for c in host)
+    fitting = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return host, path, *(max(fitting)[1:] if fitting else (None, None))
+
+
+def test_page_job_blocks_hosts_by_reputation(spark, data_root):
+    """Every page has its rule's verdict; hosts that name a trade are blocked and all others allowed."""
+    folder = f"{data_root}/sf0.1"
+    urls = dict(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect())
+    rows = url_reputation.page_verdicts(spark, folder).collect()
+    assert len(rows) == len(urls)
+    by_host = {}
+    for r in rows:
+        host, path, rule, verdict = expected_verdict(urls[r.page_id])
+        assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict == (verdict or r.verdict)
+        if not rule:
+            by_host.setdefault(r.host, set()).add(r.verdict)
+    named = {h for h in by_host if set(re.split("[.-]", h)) & set(url_reputation.UNWANTED)}
+    assert all(by_host[h] == {"block" if h in named else "allow"} for h in by_host) and 3 <= len(named) < len(by_host) / 2
+
+
+def test_page_job_over_no_pages(spark, scratch):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert url_reputation.page_verdicts(spark, scratch).count() == 0
+
+
 def message(*calls):
     return json.dumps({"tool_calls": [{"id": i, "name": n, "arguments": a, "uses": u} for i, n, a, u in calls]})
 
