@@ -60,12 +60,13 @@ def request_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request with the episodes of its station under the request's own interval.
 
     Requests without a positive interval get no rows.  Episodes are built once
-    per distinct (station, interval) pair.
+    per distinct (station, interval) pair, from stock-outs counted per second,
+    so no raw reading enters a join.
     """
     requests = read_profile_requests(spark, tables_dir).where(F.col("measurement_minutes") > 0)
     pairs = requests.select("station", (F.col("measurement_minutes").cast("bigint") * 60).alias("interval_s")).distinct()
-    points = timed_stockouts(spark, tables_dir).select("station", "ts").join(pairs, "station")
-    eps = build_episodes(points, ["station", "interval_s"], "interval_s")
+    points = count_by(timed_stockouts(spark, tables_dir), "station", "ts").join(pairs, "station")
+    eps = build_episodes(points, ["station", "interval_s"], "interval_s", count="n")
     keyed = requests.select(
         "request_id", "station", (F.col("measurement_minutes").cast("bigint") * 60).alias("interval_s")
     )
