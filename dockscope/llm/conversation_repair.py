@@ -16,7 +16,7 @@ applied to the texts as they stream by.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 from os.path import commonprefix
@@ -40,7 +40,6 @@ _REACHABLE = {_START: {0, 1, 2, 3}, _SYSTEM: {1, 2, 3}, _USER: {2, 3}, _ASSISTAN
 _KEPT = {(_START, "s"): _SYSTEM, (_START, "u"): _USER, (_SYSTEM, "u"): _USER, (_ASSISTANT, "u"): _USER, (_USER, "a"): _ASSISTANT}
 
 
-@lru_cache(maxsize=1 << 14)
 def cheapest(messages: str, start: int, goals: tuple[tuple[int, ...], ...]) -> list[tuple[int, str, int] | None]:
     """For each goal, a set of last messages, the least ``(cost, edits, last)``; none where a goal can't be reached.
 
@@ -81,13 +80,13 @@ def cheapest(messages: str, start: int, goals: tuple[tuple[int, ...], ...]) -> l
     return best
 
 
-def cheapest_edits(messages: Iterable[str]) -> tuple[int, str]:
+def cheapest_edits(messages: Iterable[str], search: Callable = cheapest) -> tuple[int, str]:
     """Cost and edits that repair a conversation of any length, whose letters come one by one."""
     letters, settled, ends = iter(messages), [], {_START: (0, "")}
     block, following = "".join(islice(letters, BLOCK)), "".join(islice(letters, BLOCK))
     while following:
         found = [(cost + c, edits + e, last) for start, (cost, edits) in ends.items()
-                 for c, e, last in filter(None, cheapest(block, start, ((_START,), (_SYSTEM,), (_USER,), (_ASSISTANT,))))]
+                 for c, e, last in filter(None, search(block, start, ((_START,), (_SYSTEM,), (_USER,), (_ASSISTANT,))))]
         ends = {}
         for cost, edits, last in sorted(found):
             ends.setdefault(last, (cost, edits))
@@ -99,7 +98,7 @@ def cheapest_edits(messages: Iterable[str]) -> tuple[int, str]:
         ends = {last: (cost, edits[len(shared):]) for last, (cost, edits) in ends.items()}
         block, following = following, "".join(islice(letters, BLOCK))
     cost, edits = min((cost + c, edits + e) for start, (cost, edits) in ends.items()
-                      for c, e, _ in filter(None, cheapest(block, start, (_SOUND,))))
+                      for c, e, _ in filter(None, search(block, start, (_SOUND,))))
     return cost, "".join(settled) + edits
 
 
@@ -137,6 +136,8 @@ def _streamed(sorted_rows: DataFrame, rows_of, schema) -> DataFrame:
 
 def _search_all(rows: Iterator[tuple]) -> Iterator[tuple]:
     """One row for each conversation in rows of ``conv_id, turn, initial, fault``."""
+    # Most conversations are short and alike.
+    search = lru_cache(maxsize=1 << 14)(cheapest)
     for conversation, messages in groupby(rows, key=lambda row: row[0]):
         faults, gaps, illegal = dict.fromkeys(("blank", "duplicate", "truncated"), 0), [None, None, 0], [0, None]
 
@@ -152,7 +153,7 @@ def _search_all(rows: Iterator[tuple]) -> Iterator[tuple]:
                 known = initial if initial in ("s", "u", "a") else "x"
                 yield "d" if fault in ("blank", "duplicate") else known.upper() if fault else known
 
-        cost, edits = cheapest_edits(letters())
+        cost, edits = cheapest_edits(letters(), search)
         missing = gaps[1] - gaps[0] + 1 - gaps[2] if gaps[2] else 0
         yield conversation, missing, *faults.values(), illegal[0], cost, edits
 

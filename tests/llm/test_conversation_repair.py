@@ -55,7 +55,6 @@ def made_up(rng):
 @pytest.mark.parametrize("block", [3, 16])
 def test_report_equals_plain_search(spark, monkeypatch, block):
     monkeypatch.setattr(conversation_repair, "BLOCK", block)
-    conversation_repair.cheapest.cache_clear()
     rng = random.Random(block)
     rows = [(c if c else None, *m, "extra") for c in range(120) for m in made_up(rng)]
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, cost string")
