@@ -4,7 +4,11 @@ Each pass hashes every vector by the signs of its projections on random
 directions and sorts the vectors by the concatenated signs, so that vectors
 with a small angle tend to lie close together.  Each vector is then compared
 with its next ``WINDOW`` neighbours.  One pass can part a similar pair; with
-``PASSES`` independent ones few pairs stay apart.  All passes run as one sort.
+several independent ones few pairs stay apart.  All passes run as one sort.
+
+Only a rounded copy of each vector travels through the sort.  It settles every
+pair whose cosine is not within the rounding error of the limit; those pairs
+are compared again in double precision.
 
 The passes give groups of linked vectors.  The links of each vector are
 counted within its group, in blocks of bounded size, since a window would miss
@@ -14,9 +18,11 @@ some of the links in a group larger than itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +31,27 @@ from dockscope.llm.storage import cut_lineage
 from dockscope.sources.feed import read_table
 
 MIN_COSINE = 0.93
-PASSES = 16
-WINDOW = 64
+#: Passes for labels of up to ``PASSES_UP_TO`` vectors; larger ones get more, see :func:`passes_for`.
+PASSES = 10
+PASSES_UP_TO = 30_000
+WINDOW = 256
 #: Vectors of one group that are compared with each other at once.
 BLOCK_SIZE = 1000
 #: Rows of the sorted passes per task.
-TASK_ROWS = 20_000
+TASK_ROWS = 50_000
 
 _SIGNS = 62
+#: What a component of 1 becomes in a rounded vector.
+_SCALE = 32767
+
+
+def passes_for(largest: int) -> int:
+    """Passes that keep the share of missed pairs level when one label holds ``largest`` vectors.
+
+    The more vectors a label has, the more of them fall between two similar
+    ones, so a single pass finds fewer pairs.
+    """
+    return ceil(PASSES * max(1.0, largest / PASSES_UP_TO) ** 0.2)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -50,72 +69,96 @@ def _signs(rows: np.ndarray, passes: int) -> np.ndarray:
     ], axis=1)
 
 
-def _forest(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
-    """The pairs that first connect two groups: enough to tell the groups, at most one per vector."""
-    parent: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    links = []
-    for left, right in pairs:
-        for u, v in zip(left.tolist(), right.tolist()):
-            a, b = find(u), find(v)
-            if a != b:
-                parent[a] = b
-                links.append((u, v))
-    return links
-
-
-def _neighbour_links(min_cosine: float, window: int):
-    """Links among one stretch of a sorted pass."""
-
-    def compare(stretch: pd.DataFrame) -> pd.DataFrame:
-        stretch = stretch.sort_values(["pass", "label", "width", "signs", "id"])
-        links = []
-        for _, same in stretch.groupby(["pass", "label", "width"], sort=False):
-            ids, rows = same["id"].to_numpy(), _unit(same["vector"])
-
-            def pairs():
-                for step in range(1, min(window, len(ids) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= min_cosine)
-                    yield ids[near], ids[near + step]
-
-            links += _forest(pairs())
-        return pd.DataFrame(links, columns=["u", "v"], dtype=np.int64)
-
-    return compare
+def _neighbour_links(stretch: pd.DataFrame, min_cosine: float, window: int) -> pd.DataFrame:
+    """``u, v, sure`` for linked neighbours in a sorted stretch of passes.
 
+    Of the sure links only those that first connect two groups are kept, at
+    most one for each vector.  The others may lie on either side of the limit.
+    """
+    found = []
+    for width, same in stretch.groupby("width", sort=False):
+        rows = np.frombuffer(b"".join(same["rounded"]), dtype="<i2").reshape(-1, width).astype(np.float32) / _SCALE
+        ids, places = same["id"].to_numpy(), same[["pass", "label"]].to_numpy()
+        run = np.concatenate(([0], (places[1:] != places[:-1]).any(axis=1).cumsum()))
+        group = np.arange(len(ids))
+        error = (width**0.5 + 1) / _SCALE + width * 1e-7
+        for start in range(0, len(ids), window):
+            left, right = slice(start, start + window), slice(start, start + 2 * window)
+            cosines = rows[left] @ rows[right].T
+            ahead = np.arange(cosines.shape[1]) - np.arange(cosines.shape[0])[:, None]
+            near = (cosines >= min_cosine - error) & (ahead > 0) & (ahead <= window) & (run[left][:, None] == run[right])
+            sure = near & (cosines >= min_cosine + error)
+            u, v = np.nonzero(near & ~sure)
+            found.append(np.stack((ids[start + u], ids[start + v], np.zeros(len(u), np.int64)), axis=1))
+            for u in np.flatnonzero(sure.any(axis=1)):
+                mine = start + np.flatnonzero(sure[u])
+                others, first = np.unique(group[mine], return_index=True)
+                for other, v in zip(others, mine[first]):
+                    if other != group[start + u]:
+                        group[group == other] = group[start + u]
+                        found.append(np.array([[ids[start + u], ids[v], 1]]))
+    links = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+    return pd.DataFrame({"u": links[:, 0], "v": links[:, 1], "sure": links[:, 2] == 1})
+
+
+def _candidate_links(vectors: DataFrame, min_cosine: float, passes: int | None, window: int) -> DataFrame:
+    """Links ``(u, v)`` that connect the groups among ``vectors(id, label, width, vector)``."""
+    sizes = vectors.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    passes = passes or passes_for(sizes[1] or 0)
 
-def _candidate_links(vectors: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            signs = pd.Series(index=batch.index, dtype=object)
             for _, same in batch.groupby("width"):
-                signs.loc[same.index] = pd.Series(list(_signs(_unit(same["vector"]), passes)), index=same.index)
-            yield batch.assign(signs=signs)
+                rows = _unit(same["vector"])
+                rounded = [r.tobytes() for r in np.rint(rows * _SCALE).astype("<i2")]
+                yield same.drop(columns="vector").assign(rounded=rounded, signs=list(_signs(rows, passes)))
 
-    hashed = vectors.select("id", "label", "width", "vector").mapInPandas(
-        project, "id long, label long, width int, vector array<double>, signs array<long>")
-    rows = vectors.count() * passes
-    ordered = ["pass", "label", "width", "signs", "id"]
+    ordered = ["width", "pass", "label", "signs", "id"]
     stretches = (
-        hashed.select("id", "label", "width", "vector", F.posexplode("signs").alias("pass", "signs"))
-        .repartitionByRange(max(1, rows // TASK_ROWS), *ordered).sortWithinPartitions(*ordered)
-        .withColumn("at", F.monotonically_increasing_id())
-        .withColumn("stretch", F.shiftright("at", 33))
-    )
-    # The first rows of a stretch also close the stretch before it, so that no neighbours are parted at a task's edge.
-    place = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    both = F.when((place < window) & (F.col("stretch") > 0), F.array("stretch", F.col("stretch") - 1)).otherwise(F.array("stretch"))
-    return (
-        stretches.withColumn("stretch", F.explode(both)).select("stretch", "vector", *ordered)
-        .groupBy("stretch").applyInPandas(_neighbour_links(min_cosine, window), "u long, v long")
+        vectors.select("id", "label", "width", "vector")
+        .mapInPandas(project, "id long, label long, width int, rounded binary, signs array<long>")
+        .select("id", "label", "width", "rounded", F.posexplode("signs").alias("pass", "signs"))
+        .repartitionByRange(ceil((sizes[0] or 1) * passes / TASK_ROWS), *ordered).sortWithinPartitions(*ordered)
+        .select("id", "label", "width", "pass", "rounded")
     )
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The links within a task's stretch, and the rows at its edges, whose neighbours other tasks hold."""
+        edge, seen, last = TaskContext.get().partitionId(), 0, None
+        at_edge = lambda rows, edge: rows.assign(u=0, v=0, sure=False, edge=edge)
+        for batch in batches:
+            if edge and seen < window:
+                yield at_edge(batch[: window - seen], edge - 1)
+            seen += len(batch)
+            held = batch if last is None else pd.concat([last, batch])
+            yield _neighbour_links(held, min_cosine, window).assign(edge=-1, id=0, label=0, width=0, rounded=b"", **{"pass": 0})
+            last = held[-window:]
+        if last is not None:
+            yield at_edge(last, edge)
+
+    row = "id long, label long, width int, pass int, rounded binary"
+    found = cut_lineage(stretches.mapInPandas(compare, f"u long, v long, sure boolean, edge long, {row}"))
+
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        return _neighbour_links(rows.sort_values("order"), min_cosine, window)
+
+    # Sorted by place in the passes: the rows before the edge were stored by an earlier task than those behind it.
+    edges = found.filter("edge >= 0").withColumn("order", F.monotonically_increasing_id())
+    links = found.filter("edge < 0").select("u", "v", "sure").unionByName(
+        edges.groupBy("edge").applyInPandas(across, "u long, v long, sure boolean"))
+    links = cut_lineage(links)
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, same in batch.groupby("width"):
+                near = np.einsum("ij,ij->i", _unit(same["a"]), _unit(same["b"])) >= min_cosine
+                yield same.loc[near, ["u", "v"]]
+
+    side = lambda key, name: vectors.select(F.col("id").alias(key), F.col("vector").alias(name))
+    doubtful = links.filter("not sure").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    doubtful = doubtful.join(side("u", "a"), "u").join(side("v", "b"), "v").withColumn("width", F.size("a"))
+    return links.filter("sure").select("u", "v").unionByName(doubtful.mapInPandas(verify, "u long, v long"))
+
 
 def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """``(id, n)``: for every vector of a group ``(component, id, copies, vector)``, the rows it is linked with."""
@@ -147,33 +190,36 @@ def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> Data
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                   min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
+                   min_cosine: float = MIN_COSINE, passes: int | None = None, window: int = WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(id, n_links, component)`` per row: vectors of equal label and width linked by cosine.
 
     ``n_links`` counts the rows linked directly, ``component`` is the smallest
     id reachable.  Equal vectors are searched once and counted as often as
     they occur.  A row links with nothing when its label is null, or when its
     vector is null, empty, zero or has a null or non-finite component.  Rows
-    that repeat an id count as rows of their own.
+    that repeat an id count as rows of their own.  Rows without an id link with
+    nothing.  Unless ``passes`` is given, it follows from the largest label.
     """
     usable = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
+        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).alias("vector"))
     distinct = cut_lineage(
         rows.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & usable)
         .groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
-    searched = distinct.select(F.col("first").alias("id"), "label", F.size("vector").alias("width"), "vector")
+    searched = distinct.select(F.col("key").alias("id"), "label", F.size("vector").alias("width"), "vector")
     groups = connected_components(_candidate_links(searched, min_cosine, passes, window))
-    groups = cut_lineage(groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct()))
-    members = groups.join(distinct, groups.node == distinct["first"]).select("component", F.col("node").alias("id"), "copies", "vector")
+    rooted = distinct.join(groups, distinct["key"] == groups.node, "left").withColumn("root", F.coalesce("component", "key")).drop("node", "component")
+    named = cut_lineage(rooted.groupBy("root").agg(F.min("first").alias("component"), F.count("*").alias("size")).filter("size > 1"))
+    rooted = rooted.join(named, "root", "left")
+    members = rooted.filter("size > 1").select(F.col("root").alias("component"), F.col("key").alias("id"), "copies", "vector")
     counts = _count_links(members, min_cosine, block_size)
-    classes = (
-        distinct.join(groups, distinct["first"] == groups.node, "left").join(counts, distinct["first"] == counts.id, "left")
-        .select("label", "vector", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
+    classes = rooted.join(counts, rooted["key"] == counts.id, "left").select(
+        "label", "vector", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.join(classes, ["label", "vector"], "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
+        "id", F.coalesce(F.when(F.col("id").isNotNull(), F.col("n_links")), F.lit(0)).alias("n_links"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,25 @@ def test_vectors_link_by_cosine_and_label(spark):
     assert sum(map(len, links.values())) > 300
 
 
+def test_neighbours_held_by_different_tasks_are_linked(spark, monkeypatch):
+    """One pass over a fan of vectors a degree apart, dealt to two tasks; cosine 0.9998 links next neighbours only."""
+    monkeypatch.setattr(embedding_dedup, "TASK_ROWS", 90)
+    fan = [(i, [float(np.cos(np.radians(i))), float(np.sin(np.radians(i)))], 0) for i in range(180)]
+    found = embedding_dedup.linked_vectors(
+        spark.createDataFrame(fan, "vec_id long, embedding array<float>, label int"), min_cosine=0.9998, passes=1, window=180).collect()
+    assert {r.id: (r.n_links, r.component) for r in found} == {i: (1 if i in (0, 179) else 2, 0) for i in range(180)}
+
+
+def test_rows_that_repeat_an_id_or_have_none(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.01], 0), (2, [1.0, 0.02], 0), (None, [1.0, 0.0], 0), (5, [0.0, 1.0], 0)]
+    found = embedding_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(((r.id or 0), r.n_links, r.component) for r in found) == [(0, 0, None), (1, 2, 1), (1, 2, 1), (2, 2, 1), (5, 0, 5)]
+
+
+def test_larger_labels_get_more_passes():
+    assert [embedding_dedup.passes_for(n) for n in (0, 30_000, 300_000, 1_500_000, 10**9)] == [10, 10, 16, 22, 81]
+
+
 def smallest_capacity(sizes, shards):
     """Try every set of cuts, from left to right."""
     best = {0: 0}
