@@ -51,7 +51,8 @@ def expected_shares(counts: DataFrame) -> DataFrame:
     slots = counts.sparkSession.range(WEEK_HOURS).select(F.col("id").cast("int").alias("slot"))
     # 168 rows, however large the feed.
     network = F.broadcast(slots.join(seen, "slot", "left").select("slot", F.coalesce("seen", F.avg("seen").over(Window.partitionBy())).alias("share")))
-    levels = counts.join(network, "slot").groupBy("station").agg(
+    # A left join, though every slot matches: an inner one would filter below the counts, and the feed would be read again.
+    levels = counts.join(network, "slot", "left").groupBy("station").agg(
         ((F.sum("empty") + LEVEL_READINGS) / (F.sum(F.col("n") * F.col("share")) + LEVEL_READINGS)).alias("level"))
     guess = F.least(F.col("share") * F.col("level"), F.lit(1.0)) * PRIOR_READINGS
     return (
