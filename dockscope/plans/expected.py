@@ -40,6 +40,8 @@ def expected_shares(counts: DataFrame) -> DataFrame:
     the network the station is empty.  A slot without any reading in the
     network takes the mean of the other slots.
     """
+    # Joins filter out nulls below the counts; where all three uses of the counts do so alike, the feed is read once.
+    counts = counts.where("station is not null and slot is not null")
     offsets = {shift % WEEK_HOURS: weight
                for day in range(7) for hours, weight in (OTHER_DAY_WEIGHTS if day else NEAR_WEIGHTS).items() for shift in (day * 24 + hours, day * 24 - hours)}
     reach = F.explode(F.array(*(F.struct(F.lit(o).alias("offset"), F.lit(w).alias("weight")) for o, w in offsets.items())))
@@ -51,8 +53,7 @@ def expected_shares(counts: DataFrame) -> DataFrame:
     slots = counts.sparkSession.range(WEEK_HOURS).select(F.col("id").cast("int").alias("slot"))
     # 168 rows, however large the feed.
     network = F.broadcast(slots.join(seen, "slot", "left").select("slot", F.coalesce("seen", F.avg("seen").over(Window.partitionBy())).alias("share")))
-    # A left join, though every slot matches: an inner one would filter below the counts, and the feed would be read again.
-    levels = counts.join(network, "slot", "left").groupBy("station").agg(
+    levels = counts.join(network, "slot").groupBy("station").agg(
         ((F.sum("empty") + LEVEL_READINGS) / (F.sum(F.col("n") * F.col("share")) + LEVEL_READINGS)).alias("level"))
     guess = F.least(F.col("share") * F.col("level"), F.lit(1.0)) * PRIOR_READINGS
     return (
