@@ -39,9 +39,9 @@ def with_share(counts: DataFrame, partition_by: Sequence[str] = (), n: str = "n"
     return counts.withColumn(name, percentage(F.col(n), F.sum(n).over(w)))
 
 
-def order_by_count(counts: DataFrame, key: str = "station", n: str = "n") -> DataFrame:
-    """Sort by count descending, ties by key ascending (byte order equals code point order)."""
-    return counts.orderBy(F.col(n).desc(), F.col(key).asc())
+def order_by_count(counts: DataFrame, key: str = "station", n: str = "n", within: Sequence[str] = ()) -> DataFrame:
+    """Sort by count descending, ties by key ascending (byte order equals code point order), within each group if given."""
+    return counts.orderBy(*within, F.col(n).desc(), F.col(key).asc())
 
 
 def top(counts: DataFrame, k: int, key: str = "station", n: str = "n") -> DataFrame:

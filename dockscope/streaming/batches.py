@@ -1,10 +1,11 @@
-"""Per-micro-batch results of the feed stream.
-
-Every micro-batch (one delivered file by default) is handled by a
-``foreachBatch`` function that counts stock-outs per station within that
-batch only -- nothing carries over -- and stores the results under the batch
-id.  Each output is written to ``<path>/batch_id=<id>`` with overwrite, so a
-batch replayed after a failure replaces its own rows and results stay
+"""Per-batch results of the feed stream.
+
+A batch is one delivered file.  Batches are numbered from 0 in order of
+arrival, and stock-outs are counted per station within each batch only --
+nothing carries over.  One micro-batch of the stream handles all files that
+are waiting, up to a limit, and stores the rows of each under
+``<path>/batch_id=<id>`` with overwrite.  A micro-batch replayed after a
+failure numbers its files as before and replaces their rows, so results stay
 exactly-once together with the stream's checkpoint.
 """
 
@@ -19,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.functions import N_FIELDS, is_stockout, split_fields
 from dockscope.operators import count_by, malformed_lines, order_by_count, parse_readings, stockouts
-from dockscope.streaming.source import feed_stream
+from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
 RANKING = "ranking"
 PREVIEW = "preview"
 QUARANTINE = "quarantine"
 STATION_COUNT = "station_count"
 BATCH_LOG = "batches"
+PROGRESS = "progress"
 OUTPUTS = (RANKING, PREVIEW, QUARANTINE, STATION_COUNT, BATCH_LOG)
 PREVIEW_ROWS = 10
 
@@ -36,10 +38,41 @@ def batch_path(out_dir: str, output: str) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch's rows under its id, replacing an earlier attempt of the same batch."""
+    """Store the rows of a micro-batch under its id, replacing an earlier attempt of the same one."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def write_batches(df: DataFrame, path: str) -> None:
+    """Store rows under the ``batch_id`` that each has, replacing earlier attempts of these batches."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def number_files(files: DataFrame, path: str, micro_batch: int) -> DataFrame:
+    """Number the files of a micro-batch in order of arrival, from where the micro-batch before it stopped.
+
+    ``files`` has a row per file, ``_file_path, file_time, t``, with the latest
+    stock-out time ``t`` in it (NULL if there is none or it doesn't matter).
+    Returns ``_file_path, t, batch_id, latest``: with the file's number and the
+    latest time in all files before it.  What the next micro-batch needs is stored
+    under ``path``.  The result is cached; the caller releases it.
+    """
+    before = read_batches(files.sparkSession, f"{path}/batch_id={micro_batch - 1}", "t bigint, next_id bigint").first()
+    # Results that were stored with a single file in each micro-batch have no next number; it is the micro-batch's own.
+    first = micro_batch if before is None or before["next_id"] is None else before["next_id"]
+    latest = F.lit(None if before is None else before["t"]).cast("bigint")
+    # One row per file of the micro-batch, so a single task can order them.
+    arrival = Window.orderBy("file_time", "_file_path")
+    numbered = files.select(
+        "_file_path",
+        "t",
+        (F.row_number().over(arrival) + F.lit(first - 1)).cast("bigint").alias("batch_id"),
+        F.greatest(F.max("t").over(arrival.rowsBetween(Window.unboundedPreceding, -1)), latest).alias("latest"),
+    ).persist()
+    carried = numbered.agg(F.greatest(F.max("t"), latest).alias("t"), (F.count(F.lit(1)) + F.lit(first)).alias("next_id"))
+    write_batch(carried, path, micro_batch)
+    return numbered
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All stored batches of one output, with ``batch_id`` as bigint.
 
@@ -57,24 +90,24 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``rows`` rows of a batch ranking with their position and whether more were cut.
+    """The first ``rows`` rows of each batch's ranking with their position and whether more were cut.
 
-    ``counts`` holds one batch's per-station counts, so the window runs over
+    ``counts`` holds the counts per batch and station, so each window runs over
     at most one row per station.
     """
-    ranked = Window.orderBy(F.col("n").desc(), F.col("station").asc())
+    ranked = Window.partitionBy("batch_id").orderBy(F.col("n").desc(), F.col("station").asc())
     return (
         counts.withColumn("position", F.row_number().over(ranked).cast("int"))
-        .withColumn("more", F.count(F.lit(1)).over(Window.partitionBy()) > F.lit(rows))
+        .withColumn("more", F.count(F.lit(1)).over(Window.partitionBy("batch_id")) > F.lit(rows))
         .where(F.col("position") <= rows)
-        .select("position", "station", "n", "more")
+        .select("batch_id", "position", "station", "n", "more")
     )
 
 
 def batch_handler(
     out_dir: str, outputs: Sequence[str] = (RANKING, BATCH_LOG), show: bool = False
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function computing and storing the chosen per-batch outputs.
+    """The ``foreachBatch`` function computing and storing the chosen outputs of every batch.
 
     * ``ranking``: ``station, n`` stock-outs within the batch.
     * ``preview``: the first ten ranking rows, ``position, station, n, more``.
@@ -89,31 +122,36 @@ def batch_handler(
     if unknown:
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("file_name", "value").persist()
+    def handle(batch: DataFrame, micro_batch: int) -> None:
+        raw = batch.select("_file_path", "file_time", "file_name", "value").persist()
+        cached = [raw]
         try:
-            counts = count_by(stockouts(parse_readings(lines, keep=[])), "station").persist()
+            found = raw.select("_file_path", "file_time", F.lit(None).cast("bigint").alias("t")).distinct()
+            files = number_files(found, batch_path(out_dir, PROGRESS), micro_batch)
+            cached.append(files)
+            lines = raw.join(F.broadcast(files), "_file_path").select("batch_id", "file_name", "value")
+            counts = count_by(stockouts(parse_readings(lines, keep=["batch_id"])), "batch_id", "station").persist()
+            cached.append(counts)
             if RANKING in outputs:
-                write_batch(order_by_count(counts), batch_path(out_dir, RANKING), batch_id)
+                write_batches(order_by_count(counts, within=["batch_id"]), batch_path(out_dir, RANKING))
             if PREVIEW in outputs or show:
                 shown = preview(counts)
                 if PREVIEW in outputs:
-                    write_batch(shown, batch_path(out_dir, PREVIEW), batch_id)
+                    write_batches(shown, batch_path(out_dir, PREVIEW))
                 if show:
-                    print(f"-- batch {batch_id}")
-                    shown.show(PREVIEW_ROWS, truncate=False)
+                    for row in files.select("batch_id").orderBy("batch_id").collect():
+                        print(f"-- batch {row['batch_id']}")
+                        shown.where(F.col("batch_id") == row["batch_id"]).drop("batch_id").show(PREVIEW_ROWS, truncate=False)
             if QUARANTINE in outputs:
-                write_batch(malformed_lines(lines), batch_path(out_dir, QUARANTINE), batch_id)
+                write_batches(malformed_lines(lines), batch_path(out_dir, QUARANTINE))
             if STATION_COUNT in outputs:
-                write_batch(
-                    counts.agg(F.count(F.lit(1)).alias("n_stations")), batch_path(out_dir, STATION_COUNT), batch_id
-                )
+                stations = files.join(counts, "batch_id", "left").groupBy("batch_id").agg(F.count("n").alias("n_stations"))
+                write_batches(stations, batch_path(out_dir, STATION_COUNT))
             if BATCH_LOG in outputs:
-                log = _batch_log(lines)
-                write_batch(log, batch_path(out_dir, BATCH_LOG), batch_id)
-            counts.unpersist()
+                write_batches(_batch_log(lines), batch_path(out_dir, BATCH_LOG))
         finally:
-            lines.unpersist()
+            for df in cached:
+                df.unpersist()
 
     return handle
 
@@ -121,8 +159,8 @@ def batch_handler(
 def _batch_log(lines: DataFrame) -> DataFrame:
     parts = split_fields("value")
     stock = (F.size(parts) == F.lit(N_FIELDS)) & is_stockout(F.get(parts, 0), F.get(parts, 5))
-    return lines.agg(
-        F.count_distinct("file_name").alias("n_files"),
+    return lines.groupBy("batch_id").agg(
+        F.lit(1).cast("bigint").alias("n_files"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(stock, F.lit(1))).alias("n_stockouts"),
     )
@@ -135,7 +173,7 @@ def start_batch_stream(
     checkpoint_dir: str,
     outputs: Sequence[str] = (RANKING, BATCH_LOG),
     trigger_seconds: int | None = 10,
-    files_per_batch: int = 1,
+    files_at_once: int = FILES_AT_ONCE,
     path_glob: str | None = None,
     max_file_age: str | None = None,
     show: bool = False,
@@ -144,10 +182,11 @@ def start_batch_stream(
 
     ``trigger_seconds=None`` processes what is available now and stops (for
     backfills and tests); otherwise a micro-batch runs every
-    ``trigger_seconds`` when new files have arrived.  Restarting with the
+    ``trigger_seconds`` when new files have arrived.  It reads up to
+    ``files_at_once`` files, each of which is a batch of its own.  Restarting with the
     same ``checkpoint_dir`` continues after the last committed file.
     """
-    lines = feed_stream(spark, feed_dir, files_per_batch, path_glob, max_file_age)
+    lines = feed_stream(spark, feed_dir, files_at_once, path_glob, max_file_age)
     writer = (
         lines.writeStream.foreachBatch(batch_handler(out_dir, outputs, show))
         .option("checkpointLocation", checkpoint_dir)

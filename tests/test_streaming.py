@@ -62,3 +62,14 @@ def test_text_lines_are_numbered_across_blocks(spark, scratch):
     expected = sorted([("dockfeed_20170501_k00.txt", i + 1, v) for i, v in enumerate(lines)]
                       + [("dockfeed_20170502_k00.txt", 1, "only")])
     assert rows == expected
+
+
+def test_waiting_files_share_a_micro_batch_and_keep_their_own_batch(spark, scratch):
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    deliver(feed, FILES)
+    query = sb.start_batch_stream(spark, feed, out, f"{scratch}/cp", sb.OUTPUTS, trigger_seconds=None)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    assert sorted(tuple(r) for r in sb.read_batch_log(spark, out).collect()) == [(0, 1, 5, 3), (1, 1, 1, 0), (2, 1, 1, 1)]
+    assert sorted(tuple(r) for r in sb.read_station_counts(spark, out).collect()) == [(0, 2), (1, 0), (2, 1)]
+    assert sorted(r.batch_id for r in sb.read_preview(spark, out).collect()) == [0, 0, 2]
