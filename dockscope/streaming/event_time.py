@@ -2,26 +2,29 @@
 
 Reading times are wall-clock values without a zone; for event-time windows
 they are read as UTC, so windows align with UTC midnight whatever the
-session time zone.  The watermark of a micro-batch is the latest stock-out
-time of the earlier batches minus the allowed lateness; state for windows
-and sessions lives in the stream's checkpoint, so it survives restarts.
+session time zone.  The watermark of a batch (one delivered file) is the latest
+stock-out time of the earlier batches minus the allowed lateness.  Open windows
+are stored after every micro-batch, sessions and totals live in the stream's
+checkpoint, so all of them survive restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.functions import parse_wall_clock
 from dockscope.operators import parse_readings, stockouts
-from dockscope.streaming.batches import batch_path, read_batches, write_batch
-from dockscope.streaming.source import feed_stream
+from dockscope.streaming.batches import batch_path, number_files, read_batches, write_batch, write_batches
+from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
 DAY_SECONDS = 86_400
 EPISODE_DELAY = "10 days"
+OPEN_SCHEMA = "window_start timestamp, window_end timestamp, station string, n bigint"
 
 
 def timed_stream_stockouts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -66,39 +69,99 @@ def _trigger(writer, trigger_seconds: int | None):
     return writer.trigger(processingTime=f"{trigger_seconds} seconds")
 
 
+@contextmanager
+def file_window_counts(
+    batch: DataFrame, window: Column, delay: str, latest_path: str, micro_batch: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Stock-outs of a micro-batch per file, window and station, and the files with their number and latest times.
+
+    Each count has its file's ``batch_id`` and whether it is ``late``: its
+    window ends at or before the watermark of its file, which is the latest
+    stock-out time in all files before it minus ``delay``.  What both results
+    share is cached until the context ends.
+    """
+    rows = timed_stream_stockouts(batch, keep=("_file_path", "file_name")).where(F.col("ts").isNotNull())
+    counts = (
+        rows.select("_file_path", "file_name", "station", "event_time", window.alias("window"))
+        .groupBy("_file_path", "file_name", "window", "station")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_seconds("event_time")).alias("t"))
+        .persist()
+    )
+    latest = counts.groupBy("_file_path").agg(F.max("t").alias("t"))
+    found = batch.select("_file_path", "file_time").distinct().join(F.broadcast(latest), "_file_path", "left")
+    files = number_files(found, latest_path, micro_batch)
+    watermark = F.timestamp_seconds("latest") - F.expr(f"INTERVAL {delay}")
+    late = F.coalesce(F.col("window.end") <= watermark, F.lit(False))
+    try:
+        yield counts.drop("t").join(F.broadcast(files.drop("t")), "_file_path").withColumn("late", late), files
+    finally:
+        files.unpersist()
+        counts.unpersist()
+
+
+def event_window_handler(out_dir: str, size: str, slide: str, delay: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that counts stock-outs in event-time windows and stores each window once it has closed.
+
+    The counts of open windows are stored under ``open`` after each micro-batch
+    and taken up by the next one; those that the watermark has passed go to
+    ``closed``.
+    """
+    open_path, closed_path = batch_path(out_dir, "open"), batch_path(out_dir, "closed")
+
+    def store(counts: DataFrame, files: DataFrame, micro_batch: int) -> None:
+        start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+        totals = counts.where(~F.col("late")).select(start, end, "station", "n")
+        if micro_batch > 0:
+            before = files.sparkSession.read.schema(OPEN_SCHEMA).parquet(f"{open_path}/batch_id={micro_batch - 1}")
+            totals = totals.unionByName(before)
+        totals = totals.groupBy("window_start", "window_end", "station").agg(F.sum("n").alias("n")).persist()
+        latest = files.agg(F.max(F.greatest("t", "latest"))).first()[0]
+        watermark = F.timestamp_seconds(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {delay}")
+        closed = F.coalesce(F.col("window_end") <= watermark, F.lit(False))
+        try:
+            write_batch(totals.where(closed).drop("window_end"), closed_path, micro_batch)
+            write_batch(totals.where(~closed), open_path, micro_batch)
+        finally:
+            totals.unpersist()
+
+    def handle(batch: DataFrame, micro_batch: int) -> None:
+        window = F.window("event_time", size, slide)
+        with file_window_counts(batch, window, delay, batch_path(out_dir, "latest"), micro_batch) as (counts, files):
+            store(counts, files, micro_batch)
+
+    return handle
+
+
 def start_event_window_stream(
     spark: SparkSession,
     feed_dir: str,
-    out_path: str,
+    out_dir: str,
     checkpoint_dir: str,
     size: str = "2 days",
     slide: str = "1 day",
     delay: str = "1 day",
-    start_column: str = "window_start",
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
-    """Count stock-outs per station in event-time windows, emitting each window once it closes.
+    """Count stock-outs per station in event-time windows, storing each window once it closes.
 
     Windows of ``size`` start every ``slide`` from UTC midnight; a stock-out
-    updates a window only while that window ends after the watermark.
-    Append mode writes a window when the watermark passes its end; the
-    Parquet sink commits each batch exactly once.
+    updates a window only while that window ends after the watermark of the
+    stock-out's file, however many files a micro-batch holds.
     """
-    rows = timed_stream_stockouts(feed_stream(spark, feed_dir, 1, None, max_file_age))
-    counts = (
-        rows.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size, slide), "station")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias(start_column), "station", "n")
-    )
     writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
+        feed_stream(spark, feed_dir, files_at_once, None, max_file_age)
+        .writeStream.foreachBatch(event_window_handler(out_dir, size, slide, delay))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _start_single_stateful(spark, _trigger(writer, trigger_seconds))
+    return _trigger(writer, trigger_seconds).start()
+
+
+def read_event_windows(spark: SparkSession, out_dir: str, start_column: str = "window_start") -> DataFrame:
+    """The closed windows: their start, ``station, n``."""
+    closed = read_batches(spark, batch_path(out_dir, "closed"), "window_start timestamp, station string, n bigint")
+    return closed.select(F.col("window_start").alias(start_column), "station", "n")
 
 
 def late_drop_handler(
@@ -110,41 +173,19 @@ def late_drop_handler(
     before ``b`` minus ``delay_seconds``; a stock-out is dropped when its
     window (a UTC day by default) ends at or before it.  With
     ``session_seconds`` the window is instead the session of that gap which the
-    stock-out would open.  Each batch stores the latest time so far under
-    ``latest`` and its drops, per file and station, under ``drops``; the next
-    batch reads that one time back, also after a restart.
+    stock-out would open.  The drops are stored per file and station under
+    ``drops``.  Each micro-batch stores the latest time so far under
+    ``latest``; the next one reads it back, also after a restart.
     """
-    latest_path = batch_path(out_dir, "latest")
-    drops_path = batch_path(out_dir, "drops")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (
-            timed_stream_stockouts(batch.select("file_name", "value"), keep=("file_name",))
-            .where(F.col("ts").isNotNull())
-            .select("file_name", "station", F.unix_timestamp("ts").alias("t"))
-            .persist()
-        )
-        try:
-            latest = None
-            if batch_id > 0:
-                before = spark.read.schema("t bigint").parquet(f"{latest_path}/batch_id={batch_id - 1}")
-                latest = before.first()["t"]
-            write_batch(rows.agg(F.greatest(F.max("t"), F.lit(latest).cast("bigint")).alias("t")), latest_path, batch_id)
-            if latest is None:
-                dropped = rows.limit(0)
-            else:
-                window_end = (F.floor(F.col("t") / window_seconds) + 1) * window_seconds
-                if session_seconds is not None:
-                    window_end = F.col("t") + session_seconds
-                dropped = rows.where(window_end <= F.lit(latest - delay_seconds))
-            write_batch(
-                dropped.groupBy("file_name", "station").agg(F.count(F.lit(1)).alias("n_dropped")),
-                drops_path,
-                batch_id,
-            )
-        finally:
-            rows.unpersist()
+    window = F.window("event_time", f"{window_seconds} seconds")
+    if session_seconds is not None:
+        window = F.struct((F.col("event_time") + F.make_dt_interval(secs=F.lit(session_seconds))).alias("end"))
+
+    def handle(batch: DataFrame, micro_batch: int) -> None:
+        delay = f"{delay_seconds} seconds"
+        with file_window_counts(batch, window, delay, batch_path(out_dir, "latest"), micro_batch) as (counts, _):
+            dropped = counts.where("late").groupBy("batch_id", "file_name", "station").agg(F.sum("n").alias("n_dropped"))
+            write_batches(dropped, batch_path(out_dir, "drops"))
 
     return handle
 
@@ -158,6 +199,7 @@ def start_late_drop_stream(
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
     session_seconds: int | None = None,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Audit, per batch, the stock-outs that arrive too late for the daily event-time counts.
 
@@ -165,7 +207,7 @@ def start_late_drop_stream(
     audits :func:`start_episode_stream` instead.
     """
     writer = (
-        feed_stream(spark, feed_dir, 1, None, max_file_age)
+        feed_stream(spark, feed_dir, files_at_once, None, max_file_age)
         .writeStream.foreachBatch(late_drop_handler(out_dir, delay_seconds, session_seconds=session_seconds))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -184,13 +226,14 @@ def start_running_totals_stream(
     checkpoint_dir: str,
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Keep running stock-out totals per station across all batches.
 
-    A stateful streaming aggregation in update mode: each batch stores the
-    new totals of the stations it touched, under its batch id.
+    A stateful streaming aggregation in update mode: each micro-batch stores
+    the new totals of the stations it touched, under its id.
     """
-    rows = stockouts(parse_readings(feed_stream(spark, feed_dir, 1, None, max_file_age), keep=[]))
+    rows = stockouts(parse_readings(feed_stream(spark, feed_dir, files_at_once, None, max_file_age), keep=[]))
     totals = rows.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
     path = batch_path(out_dir, "totals")
     writer = (
@@ -216,6 +259,7 @@ def start_episode_stream(
     delay: str = EPISODE_DELAY,
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Build stock-out episodes incrementally with event-time session windows.
 
@@ -226,7 +270,7 @@ def start_episode_stream(
     Files are resent up to about a week late, which ``delay`` allows for;
     :func:`start_late_drop_stream` stores whatever arrives later still.
     """
-    rows = timed_stream_stockouts(feed_stream(spark, feed_dir, 1, None, max_file_age)).where(
+    rows = timed_stream_stockouts(feed_stream(spark, feed_dir, files_at_once, None, max_file_age)).where(
         F.col("ts").isNotNull()
     )
     sessions = (
