@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.operators import malformed_lines, typed_readings
 from dockscope.streaming.batches import batch_path, read_batches
-from dockscope.streaming.source import batch_lines, feed_stream
+from dockscope.streaming.source import FILES_AT_ONCE, batch_lines, feed_stream
 
 READINGS_SCHEMA = (
     "file_name string, line_no int, status string, station string, lon double, lat double, "
@@ -36,7 +36,8 @@ def ingest_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
             readings = typed_readings(lines, keep=["file_name", "line_no"]).withColumn(
                 "reading_date", F.to_date("reading_ts")
             )
-            readings.write.mode("overwrite").partitionBy("reading_date").parquet(
+            # A few files for each date, whatever the number of tasks; large dates are split.
+            readings.hint("rebalance", "reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(
                 f"{readings_path}/batch_id={batch_id}"
             )
             rejects = malformed_lines(lines).select("file_name", "line_no", "value")
@@ -54,10 +55,11 @@ def start_ingest_stream(
     checkpoint_dir: str,
     trigger_seconds: int | None = 10,
     max_file_age: str | None = None,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Start ingesting files arriving in ``feed_dir`` into ``out_dir/readings`` and ``out_dir/rejects``."""
     writer = (
-        feed_stream(spark, feed_dir, 1, None, max_file_age)
+        feed_stream(spark, feed_dir, files_at_once, None, max_file_age)
         .writeStream.foreachBatch(ingest_handler(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -74,5 +76,5 @@ def read_ingested_readings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rejected lines of all batches: ``batch_id, file_name, line_no, value``."""
+    """Rejected lines of all micro-batches, with the id of theirs: ``batch_id, file_name, line_no, value``."""
     return read_batches(spark, batch_path(out_dir, "rejects"), "file_name string, line_no int, value string")
