@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockscope.functions import parse_wall_clock, whole_number
 from dockscope.operators import parse_readings
 from dockscope.streaming.batches import batch_path, read_batches, write_batch
-from dockscope.streaming.source import feed_stream
+from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
 BOARD = "board"
 _SCHEMA = "station string, last_ts timestamp_ntz, online boolean, bikes int, docks int"
@@ -54,10 +54,11 @@ def board_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_board_stream(
-    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, trigger_seconds: int | None = 10
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, trigger_seconds: int | None = 10,
+    files_at_once: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Keep the board of the feed files in ``feed_dir``; a restart with the same folders goes on with the stored board."""
-    writer = feed_stream(spark, feed_dir).writeStream.foreachBatch(board_handler(out_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = feed_stream(spark, feed_dir, files_at_once).writeStream.foreachBatch(board_handler(out_dir)).option("checkpointLocation", checkpoint_dir)
     trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
     return writer.trigger(**trigger).start()
 
