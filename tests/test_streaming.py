@@ -4,6 +4,7 @@ import os
 
 from dockscope.sources import read_feed_text
 from dockscope.streaming import batches as sb
+from dockscope.streaming import event_time
 
 FILES = [
     ("dockfeed_20170501_k00.txt", ["0;King's Quay;a;b;01-05-2017 08:00:00;0;12", "0;Kiln Road;a;b;01-05-2017 08:00:00;0;2",
@@ -73,3 +74,17 @@ def test_waiting_files_share_a_micro_batch_and_keep_their_own_batch(spark, scrat
     assert sorted(tuple(r) for r in sb.read_batch_log(spark, out).collect()) == [(0, 1, 5, 3), (1, 1, 1, 0), (2, 1, 1, 1)]
     assert sorted(tuple(r) for r in sb.read_station_counts(spark, out).collect()) == [(0, 2), (1, 0), (2, 1)]
     assert sorted(r.batch_id for r in sb.read_preview(spark, out).collect()) == [0, 0, 2]
+
+
+def test_daily_windows_judge_each_file_by_those_before_it(spark, scratch):
+    """The last four files come in one micro-batch, yet the third of them is too late for its day."""
+    days = [("a", 1), ("b", 1), ("c", 9), ("d", 1), ("e", 9)]
+    files = [(name, [f"0;Old Mill;a;b;{day}-05-2017 08:00:00;0;6"]) for name, day in days]
+    args = (f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", "1 day", "1 day", "1 day", None)
+    deliver(f"{scratch}/feed", files[:1])
+    event_time.start_event_window_stream(spark, *args).awaitTermination()
+    deliver(f"{scratch}/feed", files[1:], start=1)
+    query = event_time.start_event_window_stream(spark, *args)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert [(str(r.window_start)[:10], r.station, r.n) for r in event_time.read_event_windows(spark, f"{scratch}/out").collect()] == [("2017-05-01", "Old Mill", 2)]
