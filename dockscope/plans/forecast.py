@@ -13,15 +13,15 @@ rate table learnt with aggregations over the training months:
 
 Scoring an hour uses only readings before it.  The per-station lag runs over
 hour units (at most one row per station and hour), and rate tables have one
-row per state or per station and state; nothing is collected except the
-handful of network-level state rates.
+row per state or per station and state, and nothing is collected.  Learning
+and scoring share the hour units, so the feed is read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockscope.functions import is_stockout, parse_wall_clock
@@ -41,8 +41,10 @@ def station_hours(readings: DataFrame) -> DataFrame:
     rows = readings.where(F.col("status") == F.lit("0")).select(
         "station", ts.alias("ts"), is_stockout("status", "bikes").cast("int").alias("_so")
     )
+    # The latest reading's time with its state in the last bit: a plain number, which is aggregated without sorting the feed.
+    last = F.max(F.unix_timestamp("ts") * 2 + F.col("_so"))
     units = rows.groupBy("station", (F.to_date("ts").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("ts"))).alias("hour_start")).agg(
-        F.max("_so").alias("label"), F.max_by("_so", F.struct("ts", "_so")).alias("_last_empty")
+        F.max("_so").alias("label"), F.pmod(last, F.lit(2)).cast("int").alias("_last_empty")
     ).where(F.col("hour_start").isNotNull())
     along = Window.partitionBy("station").orderBy("hour_start")
     prev_hour = F.lag("hour_start").over(along)
@@ -54,33 +56,30 @@ def station_hours(readings: DataFrame) -> DataFrame:
     return units.select("station", "hour_start", "label", state.alias("state"))
 
 
-def fit_rates(train: DataFrame) -> tuple[dict[int, float], DataFrame]:
-    """Network rate per lag state (a few numbers) and per-station counts per state."""
-    network = {
-        r["state"]: r["p"]
-        for r in train.groupBy("state").agg((F.sum("label") / F.count(F.lit(1))).alias("p")).collect()
-    }
-    station = train.groupBy("station", "state").agg(F.sum("label").alias("_e"), F.count(F.lit(1)).alias("_h"))
-    return network, station
+def with_rates(units: DataFrame, train: Column) -> DataFrame:
+    """Add what the units chosen by ``train`` tell of each unit's state.
 
+    ``prior`` is the network's rate in that state, ``_e`` and ``_h`` are the
+    station's empty hours and all its hours in it.
+    """
+    network = units.where(train).groupBy("state").agg((F.sum("label") / F.count(F.lit(1))).alias("prior"))
+    alike = Window.partitionBy("station", "state")
+    return units.select(
+        "*", F.sum(F.when(train, F.col("label"))).over(alike).alias("_e"), F.count(F.when(train, F.lit(1))).over(alike).alias("_h")
+    ).join(F.broadcast(network), "state", "left")
 
-def score(units: DataFrame, network: dict[int, float], station: DataFrame) -> DataFrame:
-    """Probability of a stock-out for each (station, hour_start)."""
-    prior = F.lit(0.0)
-    for state, p in sorted(network.items()):
-        prior = F.when(F.col("state") == F.lit(state), F.lit(float(p))).otherwise(prior)
-    joined = units.join(station, ["station", "state"], "left")
+
+def score(units: DataFrame) -> DataFrame:
+    """Probability of a stock-out for each (station, hour_start) of units with their rates."""
     e = F.coalesce(F.col("_e"), F.lit(0)).cast("double")
-    h = F.coalesce(F.col("_h"), F.lit(0)).cast("double")
-    p = (e + F.lit(STATION_WEIGHT) * prior) / (h + F.lit(STATION_WEIGHT))
-    return joined.select("station", "hour_start", p.alias("p"))
+    prior = F.coalesce(F.col("prior"), F.lit(0.0))
+    p = (e + F.lit(STATION_WEIGHT) * prior) / (F.col("_h").cast("double") + F.lit(STATION_WEIGHT))
+    return units.select("station", "hour_start", p.alias("p"))
 
 
 def stockout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn from 1 March - 15 April 2025 and score every station-hour of 16-30 April 2025."""
     units = station_hours(feed_readings(spark, tables_dir))
     day = F.to_date("hour_start")
-    train = units.where(day.between(F.lit(TRAIN_FROM), F.lit(TRAIN_TO)))
-    target = units.where(day.between(F.lit(SCORE_FROM), F.lit(SCORE_TO)))
-    network, station = fit_rates(train)
-    return score(target, network, station)
+    rated = with_rates(units, day.between(F.lit(TRAIN_FROM), F.lit(TRAIN_TO)))
+    return score(rated.where(day.between(F.lit(SCORE_FROM), F.lit(SCORE_TO))))
