@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockscope.functions import N_FIELDS, is_stockout, split_fields
-from dockscope.operators import count_by, malformed_lines, order_by_count, parse_readings, stockouts
+from dockscope.functions import N_FIELDS, field, is_stockout, split_fields
+from dockscope.operators import malformed_lines
 from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
 RANKING = "ranking"
@@ -47,6 +47,34 @@ def write_batches(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
+def cores(df: DataFrame) -> int:
+    """Number of tasks that run at once, which is enough partitions for counts per file and station."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def by_batch(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Gather the rows of each batch, so that it is stored as one file, and sort them by ``order``.
+
+    Opening a file takes longer than writing the few rows in it, so the batches
+    are spread over all cores however small they are.
+    """
+    return df.repartition(cores(df), "batch_id").sortWithinPartitions("batch_id", *order)
+
+
+def tag_stockouts(lines: DataFrame) -> DataFrame:
+    """Every line's file with the ``station`` and ``time`` of its stock-out, both NULL if the line is none.
+
+    As the other lines stay, one pass over a micro-batch counts its stock-outs
+    and finds all of its files.
+    """
+    file = ("_file_path", "file_name", "file_time")
+    split = lines.select(*file, split_fields("value").alias("_parts"))
+    stock = (F.size("_parts") == F.lit(N_FIELDS)) & is_stockout(field("_parts", 0), field("_parts", 5))
+    return split.select(
+        *file, F.when(stock, field("_parts", 1)).alias("station"), F.when(stock, field("_parts", 4)).alias("time")
+    )
+
+
 def number_files(files: DataFrame, path: str, micro_batch: int) -> DataFrame:
     """Number the files of a micro-batch in order of arrival, from where the micro-batch before it stopped.
 
@@ -123,32 +151,34 @@ def batch_handler(
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        raw = batch.select("_file_path", "file_time", "file_name", "value").persist()
-        cached = [raw]
+        per_file = tag_stockouts(batch).groupBy("_file_path", "file_time", "station").agg(F.count(F.lit(1)).alias("n"))
+        per_file = per_file.coalesce(cores(batch)).persist()
+        cached = [per_file]
         try:
-            found = raw.select("_file_path", "file_time", F.lit(None).cast("bigint").alias("t")).distinct()
+            found = per_file.select("_file_path", "file_time", F.lit(None).cast("bigint").alias("t")).distinct()
             files = number_files(found, batch_path(out_dir, PROGRESS), micro_batch)
             cached.append(files)
-            lines = raw.join(F.broadcast(files), "_file_path").select("batch_id", "file_name", "value")
-            counts = count_by(stockouts(parse_readings(lines, keep=["batch_id"])), "batch_id", "station").persist()
-            cached.append(counts)
+            lines = per_file.join(F.broadcast(files), "_file_path").select("batch_id", "station", "n")
+            counts = lines.where(F.col("station").isNotNull())
             if RANKING in outputs:
-                write_batches(order_by_count(counts, within=["batch_id"]), batch_path(out_dir, RANKING))
+                write_batches(by_batch(counts, F.col("n").desc(), "station"), batch_path(out_dir, RANKING))
             if PREVIEW in outputs or show:
                 shown = preview(counts)
                 if PREVIEW in outputs:
-                    write_batches(shown, batch_path(out_dir, PREVIEW))
+                    write_batches(by_batch(shown, "position"), batch_path(out_dir, PREVIEW))
                 if show:
                     for row in files.select("batch_id").orderBy("batch_id").collect():
                         print(f"-- batch {row['batch_id']}")
                         shown.where(F.col("batch_id") == row["batch_id"]).drop("batch_id").show(PREVIEW_ROWS, truncate=False)
             if QUARANTINE in outputs:
-                write_batches(malformed_lines(lines), batch_path(out_dir, QUARANTINE))
+                rejected = malformed_lines(batch.select("_file_path", "file_name", "value"))
+                rejected = rejected.join(F.broadcast(files), "_file_path").select("batch_id", "file_name", "value", "n_fields")
+                write_batches(rejected, batch_path(out_dir, QUARANTINE))
             if STATION_COUNT in outputs:
-                stations = files.join(counts, "batch_id", "left").groupBy("batch_id").agg(F.count("n").alias("n_stations"))
-                write_batches(stations, batch_path(out_dir, STATION_COUNT))
+                stations = lines.groupBy("batch_id").agg(F.count("station").alias("n_stations"))
+                write_batches(by_batch(stations), batch_path(out_dir, STATION_COUNT))
             if BATCH_LOG in outputs:
-                write_batches(_batch_log(lines), batch_path(out_dir, BATCH_LOG))
+                write_batches(by_batch(_batch_log(lines)), batch_path(out_dir, BATCH_LOG))
         finally:
             for df in cached:
                 df.unpersist()
@@ -157,12 +187,11 @@ def batch_handler(
 
 
 def _batch_log(lines: DataFrame) -> DataFrame:
-    parts = split_fields("value")
-    stock = (F.size(parts) == F.lit(N_FIELDS)) & is_stockout(F.get(parts, 0), F.get(parts, 5))
+    stock = F.when(F.col("station").isNotNull(), F.col("n")).otherwise(0)
     return lines.groupBy("batch_id").agg(
         F.lit(1).cast("bigint").alias("n_files"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(stock, F.lit(1))).alias("n_stockouts"),
+        F.sum("n").alias("n_lines"),
+        F.sum(stock).alias("n_stockouts"),
     )
 
 

@@ -88,3 +88,14 @@ def test_daily_windows_judge_each_file_by_those_before_it(spark, scratch):
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 1
     assert [(str(r.window_start)[:10], r.station, r.n) for r in event_time.read_event_windows(spark, f"{scratch}/out").collect()] == [("2017-05-01", "Old Mill", 2)]
+
+
+def test_each_batch_is_one_file_and_a_long_backlog_one_micro_batch(spark, scratch):
+    files = [(f"{i:03}", [f"0;Stop {k};a;b;01-05-2017 08:00:00;0;6" for k in range(i % 3)] + ["0;bad"]) for i in range(210)]
+    deliver(f"{scratch}/feed", files)
+    query = sb.start_batch_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", (sb.RANKING,), trigger_seconds=None)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    ranking = sb.read_ranking(spark, f"{scratch}/out")
+    assert sorted(tuple(r) for r in ranking.collect()) == [(i, f"Stop {k}", 1) for i in range(210) for k in range(i % 3)]
+    assert len(ranking.inputFiles()) == 140
