@@ -19,7 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.functions import parse_wall_clock
 from dockscope.operators import parse_readings, stockouts
-from dockscope.streaming.batches import batch_path, number_files, read_batches, write_batch, write_batches
+from dockscope.streaming.batches import (
+    batch_path,
+    by_batch,
+    cores,
+    number_files,
+    read_batches,
+    tag_stockouts,
+    write_batch,
+    write_batches,
+)
 from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
 DAY_SECONDS = 86_400
@@ -80,23 +89,31 @@ def file_window_counts(
     stock-out time in all files before it minus ``delay``.  What both results
     share is cached until the context ends.
     """
-    rows = timed_stream_stockouts(batch, keep=("_file_path", "file_name")).where(F.col("ts").isNotNull())
-    counts = (
-        rows.select("_file_path", "file_name", "station", "event_time", window.alias("window"))
-        .groupBy("_file_path", "file_name", "window", "station")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_seconds("event_time")).alias("t"))
+    ts = F.timestamp_seconds(F.unix_timestamp(parse_wall_clock("time")))
+    rows = tag_stockouts(batch).withColumn("event_time", ts)
+    # Windows leave out NULL times, so lines without a timed stock-out, which are kept for their file, get any time.
+    timed = F.col("event_time").isNotNull()
+    rows = rows.withColumn("station", F.when(timed, F.col("station"))).withColumn(
+        "event_time", F.coalesce("event_time", F.timestamp_seconds(F.lit(0)))
+    )
+    latest = F.max(F.when(F.col("station").isNotNull(), F.unix_seconds("event_time")))
+    per_file = (
+        rows.withColumn("window", window)
+        .groupBy("_file_path", "file_name", "file_time", "window", "station")
+        .agg(F.count(F.lit(1)).alias("n"), latest.alias("t"))
+        .coalesce(cores(batch))
         .persist()
     )
-    latest = counts.groupBy("_file_path").agg(F.max("t").alias("t"))
-    found = batch.select("_file_path", "file_time").distinct().join(F.broadcast(latest), "_file_path", "left")
+    found = per_file.groupBy("_file_path", "file_time").agg(F.max("t").alias("t"))
     files = number_files(found, latest_path, micro_batch)
     watermark = F.timestamp_seconds("latest") - F.expr(f"INTERVAL {delay}")
     late = F.coalesce(F.col("window.end") <= watermark, F.lit(False))
     try:
-        yield counts.drop("t").join(F.broadcast(files.drop("t")), "_file_path").withColumn("late", late), files
+        counts = per_file.where(F.col("station").isNotNull()).drop("t", "file_time")
+        yield counts.join(F.broadcast(files.drop("t")), "_file_path").withColumn("late", late), files
     finally:
         files.unpersist()
-        counts.unpersist()
+        per_file.unpersist()
 
 
 def event_window_handler(out_dir: str, size: str, slide: str, delay: str) -> Callable[[DataFrame, int], None]:
@@ -185,7 +202,7 @@ def late_drop_handler(
         delay = f"{delay_seconds} seconds"
         with file_window_counts(batch, window, delay, batch_path(out_dir, "latest"), micro_batch) as (counts, _):
             dropped = counts.where("late").groupBy("batch_id", "file_name", "station").agg(F.sum("n").alias("n_dropped"))
-            write_batches(dropped, batch_path(out_dir, "drops"))
+            write_batches(by_batch(dropped), batch_path(out_dir, "drops"))
 
     return handle
 

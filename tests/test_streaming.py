@@ -90,6 +90,13 @@ def test_daily_windows_judge_each_file_by_those_before_it(spark, scratch):
     assert [(str(r.window_start)[:10], r.station, r.n) for r in event_time.read_event_windows(spark, f"{scratch}/out").collect()] == [("2017-05-01", "Old Mill", 2)]
 
 
+def test_late_drops_read_the_feed_once(spark, scratch):
+    deliver(f"{scratch}/feed", FILES)
+    query = event_time.start_late_drop_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", trigger_seconds=None)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == sum(len(lines) for _, lines in FILES)
+
+
 def test_each_batch_is_one_file_and_a_long_backlog_one_micro_batch(spark, scratch):
     files = [(f"{i:03}", [f"0;Stop {k};a;b;01-05-2017 08:00:00;0;6" for k in range(i % 3)] + ["0;bad"]) for i in range(210)]
     deliver(f"{scratch}/feed", files)
