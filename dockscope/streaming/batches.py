@@ -3,10 +3,11 @@
 A batch is one delivered file.  Batches are numbered from 0 in order of
 arrival, and stock-outs are counted per station within each batch only --
 nothing carries over.  One micro-batch of the stream handles all files that
-are waiting, up to a limit, and stores the rows of each under
-``<path>/batch_id=<id>`` with overwrite.  A micro-batch replayed after a
-failure numbers its files as before and replaces their rows, so results stay
-exactly-once together with the stream's checkpoint.
+are waiting, up to a limit.  It stores the ranking of each under
+``<path>/batch_id=<id>`` and the other, smaller results of all of them together
+under ``<path>/micro_batch=<id>``, both with overwrite.  A micro-batch replayed
+after a failure numbers its files as before and replaces their rows, so results
+stay exactly-once together with the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -47,6 +48,15 @@ def write_batches(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
+def write_together(df: DataFrame, path: str, micro_batch: int) -> None:
+    """Store the rows of all batches in a micro-batch together, replacing an earlier attempt of the same one.
+
+    ``df`` has a ``batch_id``.  Results of a few rows for each batch go here, as
+    a file for each would take far longer to create than to fill.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/micro_batch={micro_batch}")
+
+
 def cores(df: DataFrame) -> int:
     """Number of tasks that run at once, which is enough partitions for counts per file and station."""
     return df.sparkSession.sparkContext.defaultParallelism
@@ -117,6 +127,20 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stored.select(*[c.split()[0] for c in full.split(", ")])
 
 
+def read_together(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like :func:`read_batches`, for results stored by :func:`write_together`."""
+    full = f"batch_id bigint, {schema}"
+    try:
+        stored = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+    # Results that were stored in a folder for each batch have its number only in the folder's name.
+    folder = F.regexp_extract("_metadata.file_path", "/batch_id=([0-9]+)/[^/]*$", 1).try_cast("bigint")
+    return stored.select(F.coalesce("batch_id", folder).alias("batch_id"), *[c.split()[0] for c in schema.split(", ")])
+
+
 def preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` rows of each batch's ranking with their position and whether more were cut.
 
@@ -165,7 +189,7 @@ def batch_handler(
             if PREVIEW in outputs or show:
                 shown = preview(counts)
                 if PREVIEW in outputs:
-                    write_batches(by_batch(shown, "position"), batch_path(out_dir, PREVIEW))
+                    write_together(by_batch(shown, "position"), batch_path(out_dir, PREVIEW), micro_batch)
                 if show:
                     for row in files.select("batch_id").orderBy("batch_id").collect():
                         print(f"-- batch {row['batch_id']}")
@@ -173,12 +197,12 @@ def batch_handler(
             if QUARANTINE in outputs:
                 rejected = malformed_lines(batch.select("_file_path", "file_name", "value"))
                 rejected = rejected.join(F.broadcast(files), "_file_path").select("batch_id", "file_name", "value", "n_fields")
-                write_batches(rejected, batch_path(out_dir, QUARANTINE))
+                write_together(rejected, batch_path(out_dir, QUARANTINE), micro_batch)
             if STATION_COUNT in outputs:
                 stations = lines.groupBy("batch_id").agg(F.count("station").alias("n_stations"))
-                write_batches(by_batch(stations), batch_path(out_dir, STATION_COUNT))
+                write_together(by_batch(stations), batch_path(out_dir, STATION_COUNT), micro_batch)
             if BATCH_LOG in outputs:
-                write_batches(by_batch(_batch_log(lines)), batch_path(out_dir, BATCH_LOG))
+                write_together(by_batch(_batch_log(lines)), batch_path(out_dir, BATCH_LOG), micro_batch)
         finally:
             for df in cached:
                 df.unpersist()
@@ -233,22 +257,22 @@ def read_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_preview(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored per-batch previews: ``batch_id, position, station, n, more``."""
-    return read_batches(spark, batch_path(out_dir, PREVIEW), "position int, station string, n bigint, more boolean")
+    return read_together(spark, batch_path(out_dir, PREVIEW), "position int, station string, n bigint, more boolean")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored rejected lines: ``batch_id, file_name, value, n_fields``."""
-    return read_batches(spark, batch_path(out_dir, QUARANTINE), "file_name string, value string, n_fields int")
+    return read_together(spark, batch_path(out_dir, QUARANTINE), "file_name string, value string, n_fields int")
 
 
 def read_station_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored per-batch distinct station counts: ``batch_id, n_stations``."""
-    return read_batches(spark, batch_path(out_dir, STATION_COUNT), "n_stations bigint")
+    return read_together(spark, batch_path(out_dir, STATION_COUNT), "n_stations bigint")
 
 
 def read_batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per processed batch: ``batch_id, n_files, n_lines, n_stockouts``."""
-    return read_batches(spark, batch_path(out_dir, BATCH_LOG), "n_files bigint, n_lines bigint, n_stockouts bigint")
+    return read_together(spark, batch_path(out_dir, BATCH_LOG), "n_files bigint, n_lines bigint, n_stockouts bigint")
 
 
 def batch_window_counts(ranking: DataFrame, batch_log: DataFrame, size: int = 2, slide: int = 1) -> DataFrame:

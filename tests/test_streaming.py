@@ -106,3 +106,20 @@ def test_each_batch_is_one_file_and_a_long_backlog_one_micro_batch(spark, scratc
     ranking = sb.read_ranking(spark, f"{scratch}/out")
     assert sorted(tuple(r) for r in ranking.collect()) == [(i, f"Stop {k}", 1) for i in range(210) for k in range(i % 3)]
     assert len(ranking.inputFiles()) == 140
+
+
+def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
+    out = f"{scratch}/out"
+    deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
+    outputs = (sb.PREVIEW, sb.QUARANTINE, sb.STATION_COUNT, sb.BATCH_LOG)
+    sb.start_batch_stream(spark, f"{scratch}/feed", out, f"{scratch}/cp", outputs, trigger_seconds=None).awaitTermination()
+    for read in (sb.read_preview, sb.read_quarantine, sb.read_station_counts, sb.read_batch_log):
+        stored = read(spark, out)
+        assert sorted(r.batch_id for r in stored.collect()) == list(range(40))
+        assert len(stored.inputFiles()) < 20
+
+
+def test_results_stored_in_a_folder_for_each_batch_are_still_read(spark, scratch):
+    sb.write_batch(spark.createDataFrame([(5,)], "n_stations bigint"), f"{scratch}/station_count", 3)
+    sb.write_together(spark.createDataFrame([(4, 6)], "batch_id bigint, n_stations bigint"), f"{scratch}/station_count", 4)
+    assert sorted(tuple(r) for r in sb.read_station_counts(spark, scratch).collect()) == [(3, 5), (4, 6)]
