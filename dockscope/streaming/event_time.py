@@ -25,9 +25,10 @@ from dockscope.streaming.batches import (
     cores,
     number_files,
     read_batches,
+    read_together,
     tag_stockouts,
     write_batch,
-    write_batches,
+    write_together,
 )
 from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
 
@@ -49,27 +50,29 @@ def timed_stream_stockouts(lines: DataFrame, keep: tuple[str, ...] = ()) -> Data
     )
 
 
-def _start_single_stateful(spark: SparkSession, writer) -> StreamingQuery:
-    """Start a query with one stateful operator, filtering late rows by the current batch's watermark.
+def _start_stateful(spark: SparkSession, writer, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a query that keeps state, in no more partitions than tasks run at once.
 
-    With chained stateful operators allowed (Spark's default), late input rows
-    are judged against the previous batch's watermark.  A query with a single
-    stateful operator does not need that, so it is started with chaining off:
-    a row is late exactly when its window ends at or before the watermark of
-    its own batch.  The setting is read when the query starts (each query runs
-    on its own copy of the session), so it is restored right after.
+    Every micro-batch writes files for each partition of the state, even an
+    empty one, which takes longer than updating the few rows per station.  A
+    query that has a checkpoint keeps the number it began with.  ``settings``
+    are further ones for this query.  They are read when the query starts (each
+    query runs on its own copy of the session), so they are restored right after.
     """
-    conf = spark.conf
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = conf.get(key, None)
-    conf.set(key, "false")
+    conf, key = spark.conf, "spark.sql.shuffle.partitions"
+    partitions = min(int(conf.get(key)), spark.sparkContext.defaultParallelism)
+    settings = {key: str(partitions)} | (settings or {})
+    before = {name: conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         return writer.start()
     finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def _trigger(writer, trigger_seconds: int | None):
@@ -202,7 +205,7 @@ def late_drop_handler(
         delay = f"{delay_seconds} seconds"
         with file_window_counts(batch, window, delay, batch_path(out_dir, "latest"), micro_batch) as (counts, _):
             dropped = counts.where("late").groupBy("batch_id", "file_name", "station").agg(F.sum("n").alias("n_dropped"))
-            write_batches(by_batch(dropped), batch_path(out_dir, "drops"))
+            write_together(by_batch(dropped), batch_path(out_dir, "drops"), micro_batch)
 
     return handle
 
@@ -233,7 +236,7 @@ def start_late_drop_stream(
 
 def read_late_drops(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored late drops: ``batch_id, file_name, station, n_dropped``."""
-    return read_batches(spark, batch_path(out_dir, "drops"), "file_name string, station string, n_dropped bigint")
+    return read_together(spark, batch_path(out_dir, "drops"), "file_name string, station string, n_dropped bigint")
 
 
 def start_running_totals_stream(
@@ -258,7 +261,7 @@ def start_running_totals_stream(
         .foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, trigger_seconds).start()
+    return _start_stateful(spark, _trigger(writer, trigger_seconds))
 
 
 def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -302,4 +305,8 @@ def start_episode_stream(
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _start_single_stateful(spark, _trigger(writer, trigger_seconds))
+    # With chained stateful operators allowed (Spark's default), late rows are judged against the watermark of the
+    # micro-batch before.  This query has a single one, so a row is late exactly when its session ends at or before
+    # the watermark of its own micro-batch.
+    single = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    return _start_stateful(spark, _trigger(writer, trigger_seconds), single)

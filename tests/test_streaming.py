@@ -123,3 +123,19 @@ def test_results_stored_in_a_folder_for_each_batch_are_still_read(spark, scratch
     sb.write_batch(spark.createDataFrame([(5,)], "n_stations bigint"), f"{scratch}/station_count", 3)
     sb.write_together(spark.createDataFrame([(4, 6)], "batch_id bigint, n_stations bigint"), f"{scratch}/station_count", 4)
     assert sorted(tuple(r) for r in sb.read_station_counts(spark, scratch).collect()) == [(3, 5), (4, 6)]
+
+
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch):
+    deliver(f"{scratch}/feed", FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        args = (spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp")
+        query = event_time.start_running_totals_stream(*args, trigger_seconds=None)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    totals = event_time.read_running_totals(spark, f"{scratch}/out").collect()
+    assert sorted(tuple(r) for r in totals) == [("Kiln Road", 2), ("King's Quay", 2)]
