@@ -108,6 +108,21 @@ def test_each_batch_is_one_file_and_a_long_backlog_one_micro_batch(spark, scratc
     assert len(ranking.inputFiles()) == 140
 
 
+def most_tasks(spark, group):
+    """Tasks of the largest stage that ran under a job group."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_many_waiting_files_are_looked_up_by_few_tasks(spark, scratch):
+    deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6"]) for i in range(70)])
+    query = event_time.start_running_totals_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", None)
+    query.awaitTermination()
+    assert [tuple(r) for r in event_time.read_running_totals(spark, f"{scratch}/out").collect()] == [("Old Mill", 70)]
+    assert most_tasks(spark, str(query.runId)) < 70
+
+
 def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
     out = f"{scratch}/out"
     deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
