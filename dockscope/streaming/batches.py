@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.functions import N_FIELDS, field, is_stockout, split_fields
 from dockscope.operators import malformed_lines
-from dockscope.streaming.source import FILES_AT_ONCE, feed_stream
+from dockscope.streaming.source import FILES_AT_ONCE, feed_stream, look_up_in_few_tasks
 
 RANKING = "ranking"
 PREVIEW = "preview"
@@ -118,6 +118,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     output that has no batch yet reads as an empty table.
     """
     full = f"batch_id bigint, {schema}"
+    look_up_in_few_tasks(spark)
     try:
         stored = spark.read.schema(schema + ", batch_id bigint").parquet(path)
     except AnalysisException as error:
@@ -130,6 +131,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_together(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Like :func:`read_batches`, for results stored by :func:`write_together`."""
     full = f"batch_id bigint, {schema}"
+    look_up_in_few_tasks(spark)
     try:
         stored = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as error:

@@ -123,6 +123,18 @@ def test_many_waiting_files_are_looked_up_by_few_tasks(spark, scratch):
     assert most_tasks(spark, str(query.runId)) < 70
 
 
+def test_results_in_many_folders_are_looked_up_by_few_tasks(spark, scratch):
+    sb.write_batches(spark.range(70).selectExpr("id AS batch_id", "'Old Mill' AS station", "id AS n").coalesce(1), f"{scratch}/ranking")
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    spark.sparkContext.setJobGroup(scratch, "read the ranking")
+    try:
+        ranking = sb.read_ranking(spark, scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, scratch) < 70
+    assert sorted(tuple(r) for r in ranking.collect()) == [(i, "Old Mill", i) for i in range(70)]
+
+
 def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
     out = f"{scratch}/out"
     deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
