@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockscope.functions import N_FIELDS, field, is_stockout, split_fields
-from dockscope.operators import malformed_lines
 from dockscope.streaming.source import FILES_AT_ONCE, feed_stream, look_up_in_few_tasks
 
 RANKING = "ranking"
@@ -31,6 +30,7 @@ BATCH_LOG = "batches"
 PROGRESS = "progress"
 OUTPUTS = (RANKING, PREVIEW, QUARANTINE, STATION_COUNT, BATCH_LOG)
 PREVIEW_ROWS = 10
+REPEATS_AT_ONCE = 10_000
 
 
 def batch_path(out_dir: str, output: str) -> str:
@@ -75,13 +75,28 @@ def tag_stockouts(lines: DataFrame) -> DataFrame:
     """Every line's file with the ``station`` and ``time`` of its stock-out, both NULL if the line is none.
 
     As the other lines stay, one pass over a micro-batch counts its stock-outs
-    and finds all of its files.
+    and finds all of its files.  A line without seven fields also has its text
+    as ``rejected``, with ``n_fields``; both are NULL for the others.
     """
     file = ("_file_path", "file_name", "file_time")
-    split = lines.select(*file, split_fields("value").alias("_parts"))
+    split = lines.select(*file, "value", split_fields("value").alias("_parts"))
+    bad = F.size("_parts") != F.lit(N_FIELDS)
     stock = (F.size("_parts") == F.lit(N_FIELDS)) & is_stockout(field("_parts", 0), field("_parts", 5))
     return split.select(
-        *file, F.when(stock, field("_parts", 1)).alias("station"), F.when(stock, field("_parts", 4)).alias("time")
+        *file,
+        F.when(stock, field("_parts", 1)).alias("station"),
+        F.when(stock, field("_parts", 4)).alias("time"),
+        F.when(bad, F.col("value")).alias("rejected"),
+        F.when(bad, F.size("_parts")).alias("n_fields"),
+    )
+
+
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``n`` says, without that column; no array of that length is built."""
+    step = F.lit(REPEATS_AT_ONCE)
+    parts = rows.withColumn("_before", F.explode(F.sequence(F.lit(0), F.col("n") - 1, step)))
+    return parts.withColumn("_row", F.explode(F.sequence(F.lit(1), F.least(F.col("n") - F.col("_before"), step)))).drop(
+        "n", "_before", "_row"
     )
 
 
@@ -177,7 +192,9 @@ def batch_handler(
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
-        per_file = tag_stockouts(batch).groupBy("_file_path", "file_time", "station").agg(F.count(F.lit(1)).alias("n"))
+        # Rejected lines are counted in the same pass, as reading the files again would take as long as the first time.
+        reject = ("file_name", "rejected", "n_fields") if QUARANTINE in outputs else ()
+        per_file = tag_stockouts(batch).groupBy("_file_path", "file_time", "station", *reject).agg(F.count(F.lit(1)).alias("n"))
         per_file = per_file.coalesce(cores(batch)).persist()
         cached = [per_file]
         try:
@@ -197,9 +214,9 @@ def batch_handler(
                         print(f"-- batch {row['batch_id']}")
                         shown.where(F.col("batch_id") == row["batch_id"]).drop("batch_id").show(PREVIEW_ROWS, truncate=False)
             if QUARANTINE in outputs:
-                rejected = malformed_lines(batch.select("_file_path", "file_name", "value"))
-                rejected = rejected.join(F.broadcast(files), "_file_path").select("batch_id", "file_name", "value", "n_fields")
-                write_together(rejected, batch_path(out_dir, QUARANTINE), micro_batch)
+                rejected = per_file.where(F.col("rejected").isNotNull()).join(F.broadcast(files), "_file_path")
+                rejected = rejected.select("batch_id", "file_name", F.col("rejected").alias("value"), "n_fields", "n")
+                write_together(repeat_rows(rejected), batch_path(out_dir, QUARANTINE), micro_batch)
             if STATION_COUNT in outputs:
                 stations = lines.groupBy("batch_id").agg(F.count("station").alias("n_stations"))
                 write_together(by_batch(stations), batch_path(out_dir, STATION_COUNT), micro_batch)

@@ -135,6 +135,20 @@ def test_results_in_many_folders_are_looked_up_by_few_tasks(spark, scratch):
     assert sorted(tuple(r) for r in ranking.collect()) == [(i, "Old Mill", i) for i in range(70)]
 
 
+def test_rejected_lines_are_set_aside_while_the_feed_is_read_once(spark, scratch):
+    """Repeats of a rejected line stay, also very many; the lines are made up for the test."""
+    files = [("a", ["0;bad"] * 3 + ["", "0;Old Mill;a;b;01-05-2017 08:00:00;0;6"]), ("b", ["0;bad"] + [""] * 20_001)]
+    deliver(f"{scratch}/feed", files)
+    outputs = (sb.RANKING, sb.QUARANTINE)
+    query = sb.start_batch_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", outputs, trigger_seconds=None)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == sum(len(lines) for _, lines in files)
+    rejected = sb.read_quarantine(spark, f"{scratch}/out").groupBy("batch_id", "file_name", "value", "n_fields").count()
+    assert sorted(tuple(r) for r in rejected.collect()) == [
+        (0, "a", "", 1, 1), (0, "a", "0;bad", 2, 3), (1, "b", "", 1, 20_001), (1, "b", "0;bad", 2, 1)]
+    assert [tuple(r) for r in sb.read_ranking(spark, f"{scratch}/out").collect()] == [(0, "Old Mill", 1)]
+
+
 def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
     out = f"{scratch}/out"
     deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
