@@ -134,7 +134,9 @@ def event_window_handler(out_dir: str, size: str, slide: str, delay: str) -> Cal
         if micro_batch > 0:
             before = files.sparkSession.read.schema(OPEN_SCHEMA).parquet(f"{open_path}/batch_id={micro_batch - 1}")
             totals = totals.unionByName(before)
-        totals = totals.groupBy("window_start", "window_end", "station").agg(F.sum("n").alias("n")).persist()
+        totals = totals.groupBy("window_start", "window_end", "station").agg(F.sum("n").alias("n"))
+        # Each partition is stored as a file of its own, which takes longer to create than to fill.
+        totals = totals.coalesce(cores(files)).persist()
         latest = files.agg(F.max(F.greatest("t", "latest"))).first()[0]
         watermark = F.timestamp_seconds(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {delay}")
         closed = F.coalesce(F.col("window_end") <= watermark, F.lit(False))

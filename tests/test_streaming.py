@@ -149,6 +149,21 @@ def test_rejected_lines_are_set_aside_while_the_feed_is_read_once(spark, scratch
     assert [tuple(r) for r in sb.read_ranking(spark, f"{scratch}/out").collect()] == [(0, "Old Mill", 1)]
 
 
+def test_windows_are_stored_in_no_more_files_than_tasks_run_at_once(spark, scratch):
+    stations = [f"Stop {k:02}" for k in range(60)]
+    deliver(f"{scratch}/feed", [(f"{day}", [f"0;{s};a;b;{day}-05-2017 08:00:00;0;6" for s in stations]) for day in (1, 9)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        args = (f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp", "1 day", "1 day", "1 day", None)
+        event_time.start_event_window_stream(spark, *args).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    windows = event_time.read_event_windows(spark, f"{scratch}/out")
+    assert sorted((str(r.window_start)[:10], r.station, r.n) for r in windows.collect()) == [("2017-05-01", s, 1) for s in stations]
+    assert len(windows.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
     out = f"{scratch}/out"
     deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
