@@ -292,11 +292,12 @@ def start_episode_stream(
     Files are resent up to about a week late, which ``delay`` allows for;
     :func:`start_late_drop_stream` stores whatever arrives later still.
     """
-    rows = timed_stream_stockouts(feed_stream(spark, feed_dir, files_at_once, None, max_file_age)).where(
-        F.col("ts").isNotNull()
-    )
+    rows = timed_stream_stockouts(feed_stream(spark, feed_dir, files_at_once, None, max_file_age))
     sessions = (
+        # Stock-outs without a real time never move the watermark.  They are left out after it, as a filter before it
+        # would move into the reading of the lines and split each line again for every part of its time.
         rows.withWatermark("event_time", delay)
+        .where(F.col("event_time").isNotNull())
         .groupBy(F.session_window("event_time", f"{interval_seconds} seconds"), "station")
         .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n"))
         .select("station", "start_ts", "end_ts", "n")

@@ -164,6 +164,21 @@ def test_windows_are_stored_in_no_more_files_than_tasks_run_at_once(spark, scrat
     assert len(windows.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_episodes_parse_each_time_once_and_leave_out_unreal_ones(spark, scratch, capsys):
+    """The times of the first and third file are made up and not real."""
+    times = ["30-02-2017 08:00:00", "01-05-2017 08:00:00", "", "01-05-2017 08:05:00", "20-05-2017 08:00:00"]
+    feed, out, cp = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp"
+    for i, time in enumerate(times):
+        deliver(feed, [(f"{i}", [f"0;Old Mill;a;b;{time};0;6"])], start=i)
+        query = event_time.start_episode_stream(spark, feed, out, cp, trigger_seconds=None)
+        query.awaitTermination()
+    query.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("make_timestamp" in line for line in filters)
+    assert [(r.station, str(r.start_ts), str(r.end_ts), r.n) for r in spark.read.parquet(out).collect()] == [
+        ("Old Mill", "2017-05-01 08:00:00", "2017-05-01 08:05:00", 2)]
+
+
 def test_small_results_of_a_micro_batch_are_stored_together(spark, scratch):
     out = f"{scratch}/out"
     deliver(f"{scratch}/feed", [(f"{i:03}", ["0;Old Mill;a;b;01-05-2017 08:00:00;0;6", "0;bad"]) for i in range(40)])
