@@ -172,7 +172,7 @@ def test_episodes_parse_each_time_once_and_leave_out_unreal_ones(spark, scratch,
         deliver(feed, [(f"{i}", [f"0;Old Mill;a;b;{time};0;6"])], start=i)
         query = event_time.start_episode_stream(spark, feed, out, cp, trigger_seconds=None)
         query.awaitTermination()
-    query.explain()
+        query.explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
     assert filters and not any("make_timestamp" in line for line in filters)
     assert [(r.station, str(r.start_ts), str(r.end_ts), r.n) for r in spark.read.parquet(out).collect()] == [
